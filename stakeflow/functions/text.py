@@ -171,3 +171,24 @@ def normalized_key(c: Column | str) -> Column:
     """Key for near-matching ids: whitespace stripped at both ends and
     lower-cased."""
     return F.lower(strip_whitespace(c))
+
+
+# The same rules as plain SQL text (DuckDB dialect), used by the reference
+# queries that state results independently of Spark.
+
+
+def sql_fold(x: str) -> str:
+    """SQL for ``ascii_fold`` on the Latin letters and spaces found in the
+    data: ``ß`` to ``ss``, no-break space to space, accents dropped."""
+    return f"strip_accents(replace(replace({x}, 'ß', 'ss'), chr(160), ' '))"
+
+
+def sql_strip(x: str) -> str:
+    """SQL for ``strip_whitespace``."""
+    return f"regexp_replace({x}, '^[\\s\\x{{0b}}\\x{{a0}}]+|[\\s\\x{{0b}}\\x{{a0}}]+$', '', 'g')"
+
+
+def sql_clean_name(x: str) -> str:
+    """SQL for ``clean_name``."""
+    kept = f"regexp_replace({sql_fold(x)}, '[^A-Za-z0-9_\\s\\x{{0b}}]', '', 'g')"
+    return f"lower(replace({sql_strip(kept)}, ' ', '_'))"

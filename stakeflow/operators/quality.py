@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeflow.functions.ownership import is_state, owner_class, positive_measure
-from stakeflow.functions.text import clean_name, normalized_key
+from stakeflow.functions.text import clean_name, normalized_key, sql_clean_name, sql_strip
+from stakeflow.sources.tables import SOURCE_SCHEMAS
 from stakeflow.operators.allocation import STAKES, StakeSchema, owned_blocks, valid_stakes
 from stakeflow.operators.marts import RESERVE_CATEGORY, positive_investments
 
@@ -409,3 +410,46 @@ SELECT source_table, year, count(*) AS row_count,
 FROM e WHERE period_end IS NOT NULL AND fecha_publicacion IS NOT NULL
 GROUP BY ALL
 """
+
+
+UNMATCHED_FACT_KEYS_SQL = """
+WITH facts AS (
+    SELECT 'inversion_detalle' AS source_table, bloque FROM inversion_detalle
+    UNION ALL SELECT 'reservas_detalle', bloque FROM reservas_detalle
+    UNION ALL SELECT 'produccion_detalle', bloque FROM produccion_detalle
+),
+keys AS (SELECT DISTINCT bloque FROM empresas_participantes WHERE bloque IS NOT NULL),
+counts AS (
+    SELECT source_table, bloque, count(*) AS fact_rows FROM facts
+    WHERE bloque IS NOT NULL AND bloque NOT IN (SELECT bloque FROM keys)
+    GROUP BY ALL
+)
+SELECT c.source_table, c.bloque, c.fact_rows,
+       (SELECT min(k.bloque) FROM keys k WHERE lower(""" + sql_strip("k.bloque") + """) = lower(""" + sql_strip("c.bloque") + """)) AS near_match
+FROM counts c
+"""
+
+COMPANY_NAME_VARIANTS_SQL = f"""
+SELECT {sql_clean_name("empresa")} AS name_key, count(DISTINCT empresa) AS variants, count(*) AS row_count,
+       list(DISTINCT empresa ORDER BY empresa) AS variant_list
+FROM empresas_participantes WHERE empresa IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT empresa) >= 2
+"""
+
+OWNERSHIP_MIX_SUMMARY_SQL = f"""
+SELECT mix, count(*) AS blocks, avg(holders) AS mean_holders
+FROM ({BLOCK_OWNERSHIP_PROFILE_SQL}) GROUP BY mix
+"""
+
+
+def _null_count_sql(table: str, columns: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS total_rows, "
+        f"count(*) - count({c}) AS null_rows FROM {table}"
+        for c in columns
+    )
+
+
+COLUMN_NULL_COUNTS_SQL = " UNION ALL ".join(
+    _null_count_sql(t, [c.split()[0] for c in ddl.split(", ")]) for t, ddl in SOURCE_SCHEMAS.items()
+)

@@ -16,13 +16,26 @@ from pyspark.sql import functions as F
 
 from stakeflow.functions.ownership import PRIVATE_CLASS, STATE_CLASS, share_pct, year_label
 from stakeflow.operators.allocation import STAKES, StakeSchema, allocated_totals
-from stakeflow.operators.marts import reserve_category
+from stakeflow.operators.marts import (
+    INVESTMENT_BY_COMPANY_SQL,
+    INVESTMENTS_BY_PARTICIPATION_SQL,
+    RESERVES_BY_PARTICIPATION_SQL,
+    reserve_category,
+)
 
 REPORT_FIRST_YEAR = 2015
 REPORT_LAST_YEAR = 2024
 DONUT_YEARS = ("2016", "2024")
 
 
+def over_marts(sql: str) -> str:
+    """Reference SQL over the two marts, stated from the source tables."""
+    return (
+        f"WITH dash_investments_by_participation AS ({INVESTMENTS_BY_PARTICIPATION_SQL}),\n"
+        f"dash_reserves_by_participation AS ({RESERVES_BY_PARTICIPATION_SQL})\n{sql}"
+    )
+
+
 def investment_trend(
     mart: DataFrame, first_year: int = REPORT_FIRST_YEAR, last_year: int = REPORT_LAST_YEAR
 ) -> DataFrame:
@@ -40,12 +53,12 @@ def investment_trend(
     )
 
 
-INVESTMENT_TREND_SQL = """
+INVESTMENT_TREND_SQL = over_marts("""
 SELECT year,
        max(CASE WHEN operator_class = 'PEMEX' THEN total_investment_mmusd END) AS pemex_mmusd,
        max(CASE WHEN operator_class = 'Private company' THEN total_investment_mmusd END) AS private_mmusd
 FROM dash_investments_by_participation WHERE year BETWEEN 2015 AND 2024 GROUP BY year
-"""
+""")
 
 
 def _reserve_shares_unrounded(mart: DataFrame) -> DataFrame:
@@ -71,14 +84,14 @@ def reserve_shares(mart: DataFrame, years: Sequence[str] = DONUT_YEARS) -> DataF
     )
 
 
-RESERVE_SHARES_SQL = """
+RESERVE_SHARES_SQL = over_marts("""
 SELECT year, operator_class,
        round(CASE WHEN sum(total_oil_reserves) OVER (PARTITION BY year) <> 0
                   THEN 100 * total_oil_reserves / sum(total_oil_reserves) OVER (PARTITION BY year) END, 1) AS oil_share_pct,
        round(CASE WHEN sum(total_gas_reserves) OVER (PARTITION BY year) <> 0
                   THEN 100 * total_gas_reserves / sum(total_gas_reserves) OVER (PARTITION BY year) END, 1) AS gas_share_pct
 FROM dash_reserves_by_participation WHERE year IN ('2016', '2024')
-"""
+""")
 
 
 def reserve_share_shift(mart: DataFrame, from_year: str = "2016", to_year: str = "2024") -> DataFrame:
@@ -117,12 +130,12 @@ def investment_shares_by_year(mart: DataFrame) -> DataFrame:
     )
 
 
-INVESTMENT_SHARES_BY_YEAR_SQL = """
+INVESTMENT_SHARES_BY_YEAR_SQL = over_marts("""
 SELECT year, operator_class, total_investment_mmusd,
        round(CASE WHEN sum(total_investment_mmusd) OVER (PARTITION BY year) <> 0
                   THEN 100 * total_investment_mmusd / sum(total_investment_mmusd) OVER (PARTITION BY year) END, 1) AS share_pct
 FROM dash_investments_by_participation WHERE year IS NOT NULL
-"""
+""")
 
 
 def investment_yoy_change(mart: DataFrame) -> DataFrame:
@@ -143,7 +156,7 @@ def investment_yoy_change(mart: DataFrame) -> DataFrame:
     )
 
 
-INVESTMENT_YOY_CHANGE_SQL = """
+INVESTMENT_YOY_CHANGE_SQL = over_marts("""
 SELECT c.year, c.operator_class, c.total_investment_mmusd, p.total_investment_mmusd AS prev_mmusd,
        round(c.total_investment_mmusd - p.total_investment_mmusd, 2) AS change_mmusd,
        round(CASE WHEN p.total_investment_mmusd <> 0
@@ -151,7 +164,7 @@ SELECT c.year, c.operator_class, c.total_investment_mmusd, p.total_investment_mm
 FROM dash_investments_by_participation c
 LEFT JOIN dash_investments_by_participation p ON p.year = c.year - 1 AND p.operator_class = c.operator_class
 WHERE c.year IS NOT NULL
-"""
+""")
 
 
 def cumulative_investment_by_class(mart: DataFrame) -> DataFrame:
@@ -164,16 +177,12 @@ def cumulative_investment_by_class(mart: DataFrame) -> DataFrame:
     )
 
 
-CUMULATIVE_INVESTMENT_BY_CLASS_SQL = """
+CUMULATIVE_INVESTMENT_BY_CLASS_SQL = over_marts("""
 SELECT year, operator_class,
        round(sum(total_investment_mmusd) OVER (PARTITION BY operator_class ORDER BY year
                                                RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 2) AS cumulative_mmusd
 FROM dash_investments_by_participation WHERE year IS NOT NULL
-"""
-
-
-def _previous_year_label(year: F.Column) -> F.Column:
-    return F.lpad((year.cast("int") - 1).cast("string"), 4, "0")
+""")
 
 
 def reserve_change_by_class(mart: DataFrame) -> DataFrame:
@@ -196,7 +205,7 @@ def reserve_change_by_class(mart: DataFrame) -> DataFrame:
     )
 
 
-RESERVE_CHANGE_BY_CLASS_SQL = """
+RESERVE_CHANGE_BY_CLASS_SQL = over_marts("""
 SELECT c.year, c.operator_class, p.total_oil_reserves AS prev_oil,
        round(c.total_oil_reserves - p.total_oil_reserves, 2) AS oil_change,
        p.total_gas_reserves AS prev_gas,
@@ -205,7 +214,7 @@ FROM dash_reserves_by_participation c
 LEFT JOIN dash_reserves_by_participation p
   ON CAST(p.year AS INT) = CAST(c.year AS INT) - 1 AND p.operator_class = c.operator_class
 WHERE c.year IS NOT NULL
-"""
+""")
 
 
 def _private_investment_share(inv_mart: DataFrame) -> DataFrame:
@@ -380,3 +389,76 @@ def reserve_replacement_rate(
         F.round("oil_production_mmb", 2).alias("oil_production_mmb"),
         F.round(rate, 3).alias("replacement_rate"),
     )
+
+
+RESERVE_SHARE_SHIFT_SQL = over_marts("""
+, s AS (
+    SELECT year, operator_class,
+           CASE WHEN sum(total_oil_reserves) OVER (PARTITION BY year) <> 0
+                THEN 100 * total_oil_reserves / sum(total_oil_reserves) OVER (PARTITION BY year) END AS oil,
+           CASE WHEN sum(total_gas_reserves) OVER (PARTITION BY year) <> 0
+                THEN 100 * total_gas_reserves / sum(total_gas_reserves) OVER (PARTITION BY year) END AS gas
+    FROM dash_reserves_by_participation WHERE year IN ('2016', '2024')
+),
+w AS (
+    SELECT operator_class,
+           max(CASE WHEN year = '2016' THEN oil END) AS oil_from, max(CASE WHEN year = '2024' THEN oil END) AS oil_to,
+           max(CASE WHEN year = '2016' THEN gas END) AS gas_from, max(CASE WHEN year = '2024' THEN gas END) AS gas_to
+    FROM s GROUP BY operator_class
+)
+SELECT operator_class, round(oil_from, 1) AS oil_share_from, round(oil_to, 1) AS oil_share_to,
+       round(oil_to - oil_from, 1) AS oil_shift_pts, round(gas_from, 1) AS gas_share_from,
+       round(gas_to, 1) AS gas_share_to, round(gas_to - gas_from, 1) AS gas_shift_pts
+FROM w
+""")
+
+PRIVATE_SHARE_TREND_SQL = over_marts("""
+, p AS (
+    SELECT CAST(year AS DOUBLE) AS x,
+           100 * coalesce(sum(CASE WHEN operator_class = 'Private company' THEN total_investment_mmusd END), 0)
+               / sum(total_investment_mmusd) AS y
+    FROM dash_investments_by_participation WHERE year BETWEEN 2015 AND 2024
+    GROUP BY year HAVING sum(total_investment_mmusd) <> 0
+),
+f AS (SELECT count(*) AS n, covar_pop(x, y) AS cxy, var_pop(x) AS vx, var_pop(y) AS vy, avg(x) AS mx, avg(y) AS my FROM p)
+SELECT n AS n_years,
+       CASE WHEN n >= 2 AND vx > 0 THEN cxy / vx END AS slope_pts_per_year,
+       CASE WHEN n >= 2 AND vx > 0 THEN my + cxy / vx * (2024 - mx) END AS fitted_2024,
+       CASE WHEN n >= 2 AND vx > 0 THEN my + cxy / vx * (2025 - mx) END AS forecast_2025,
+       CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN cxy * cxy / (vx * vy) END AS r_squared
+FROM f
+""")
+
+INVESTMENT_RESERVE_LAG_CORRELATION_SQL = over_marts("""
+, x AS (
+    SELECT year, 100 * max(CASE WHEN operator_class = 'Private company' THEN total_investment_mmusd END)
+                 / sum(total_investment_mmusd) AS x
+    FROM dash_investments_by_participation WHERE year IS NOT NULL
+    GROUP BY year HAVING sum(total_investment_mmusd) <> 0
+),
+s AS (
+    SELECT CAST(year AS BIGINT) AS year, s FROM (
+        SELECT year, operator_class,
+               CASE WHEN sum(total_oil_reserves) OVER (PARTITION BY year) <> 0
+                    THEN 100 * total_oil_reserves / sum(total_oil_reserves) OVER (PARTITION BY year) END AS s
+        FROM dash_reserves_by_participation WHERE year IS NOT NULL)
+    WHERE operator_class = 'Private company' AND s IS NOT NULL
+),
+pts AS (
+    SELECT x.x, n.s - s.s AS d FROM x JOIN s ON s.year = x.year JOIN s n ON n.year = x.year + 1
+    WHERE x.x IS NOT NULL AND x.year BETWEEN 2015 AND 2023
+)
+SELECT count(*) AS n_years,
+       CASE WHEN count(*) >= 3 AND var_pop(x) > 0 AND var_pop(d) > 0 THEN corr(x, d) END AS correlation
+FROM pts
+""")
+
+TOP_PRIVATE_INVESTORS_SQL = f"""
+WITH c AS ({INVESTMENT_BY_COMPANY_SQL}),
+r AS (
+    SELECT year, company, total_mmusd,
+           row_number() OVER (PARTITION BY year ORDER BY total_mmusd DESC, company) AS rank_no
+    FROM c WHERE operator_class = 'Private company' AND company IS NOT NULL AND year IS NOT NULL
+)
+SELECT year, CAST(rank_no AS BIGINT) AS rank_no, company, total_mmusd FROM r WHERE rank_no <= 10
+"""

@@ -92,3 +92,18 @@ def load_source_tables(
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(names)))) as pool:
         results = list(pool.map(load, names))
     return spark.createDataFrame(results, "table_name string, row_count bigint")
+
+
+REGISTER_SOURCE_VIEWS_SQL = """
+SELECT 'empresas_participantes' AS view_name, count(*) AS row_count FROM empresas_participantes
+UNION ALL SELECT 'inversion_detalle', count(*) FROM inversion_detalle
+UNION ALL SELECT 'reservas_detalle', count(*) FROM reservas_detalle
+UNION ALL SELECT 'produccion_detalle', count(*) FROM produccion_detalle
+"""
+
+# A CSV round trip of the stake table: empty text comes back as NULL.
+STAKE_CSV_ROUNDTRIP_SQL = """
+SELECT nullif(bloque, '') AS bloque, nullif(empresa, '') AS empresa, nullif(rol, '') AS rol,
+       interes_de_participacion, nullif(pais, '') AS pais
+FROM empresas_participantes
+"""
