@@ -15,7 +15,8 @@ import datetime as _dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from stakeflow.sources import fs
 
@@ -60,15 +61,24 @@ def write_version(write: Callable[[str], None], spark: SparkSession, path: str)
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> str:
     """Replace the dataset at ``path`` with the rows and schema of ``df``.
     Returns the committed version path."""
+    return overwrite_table_counted(df, path, fmt, **options)[0]
+
+
+def overwrite_table_counted(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> tuple[str, int]:
+    """``overwrite_table`` that also returns the number of rows written,
+    observed during the write itself (no second pass over the data)."""
     spark = df.sparkSession
+    observation = Observation()
+    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
 
     def write(target: str) -> None:
-        writer: DataFrameWriter = df.write.format(fmt).mode("errorifexists")
+        writer: DataFrameWriter = observed.write.format(fmt).mode("errorifexists")
         for k, v in options.items():
             writer = writer.option(k, v)
         writer.save(target)
 
-    return write_version(write, spark, path)
+    version = write_version(write, spark, path)
+    return version, int(observation.get["rows"])
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
@@ -89,11 +99,16 @@ def table_path(warehouse: str, name: str) -> str:
 def save_table(df: DataFrame, warehouse: str, name: str) -> DataFrame:
     """Store ``df`` as table ``name`` under ``warehouse``, replacing it whole,
     register it as a temporary view of that name and return the stored rows."""
+    return save_table_counted(df, warehouse, name)[0]
+
+
+def save_table_counted(df: DataFrame, warehouse: str, name: str) -> tuple[DataFrame, int]:
+    """``save_table`` that also returns the number of rows stored."""
     path = table_path(warehouse, name)
-    overwrite_table(df, path)
-    stored = read_table(df.sparkSession, path)
+    version, rows = overwrite_table_counted(df, path)
+    stored = df.sparkSession.read.parquet(version)
     stored.createOrReplaceTempView(name)
-    return stored
+    return stored, rows
 
 
 def load_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:

@@ -86,8 +86,8 @@ def load_source_tables(
     names = list(names)
 
     def load(name: str) -> tuple[str, int]:
-        stored = load_csv_table(spark, f"{lake_dir.rstrip('/')}/{name}.csv", SOURCE_SCHEMAS[name], warehouse, name)
-        return name, stored.count()
+        rows = csv_source.read_csv(spark, f"{lake_dir.rstrip('/')}/{name}.csv", SOURCE_SCHEMAS[name])
+        return name, store.save_table_counted(rows, warehouse, name)[1]
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(names)))) as pool:
         results = list(pool.map(load, names))
