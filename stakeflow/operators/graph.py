@@ -56,9 +56,9 @@ def connected_blocks(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         )
         compared = updated.join(labels.withColumnRenamed("label", "__old"), "bloque")
         compared = compared.checkpoint()
-        changed = compared.where(F.col("label") != F.col("__old")).limit(1).count()
+        settled = compared.where(F.col("label") != F.col("__old")).isEmpty()
         labels = compared.select("bloque", "label")
-        if changed == 0:
+        if settled:
             return labels.withColumnRenamed("label", "group_id")
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
