@@ -273,3 +273,11 @@ def stake_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     path = session.shared_dir(spark, "csv", STAKES)
     csv_source.write_csv(_t(spark, source_dir, STAKES), path)
     return csv_source.read_csv(spark, path, SOURCE_SCHEMAS[STAKES])
+
+
+def production_by_company(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.production_by_company(_t(spark, source_dir, PRODUCTION), _t(spark, source_dir, STAKES))
+
+
+def budget_execution_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.budget_execution_by_class(_t(spark, source_dir, INVESTMENTS), _t(spark, source_dir, STAKES))

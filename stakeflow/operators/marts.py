@@ -365,3 +365,80 @@ a AS (
 )
 SELECT year, activity, operator_class, round(sum(amount), 2) AS total_mmusd FROM a GROUP BY ALL
 """
+
+
+def production_by_company(production: DataFrame, stakes: DataFrame, schema: StakeSchema = STAKES) -> DataFrame:
+    """Yearly oil and gas production allocated by stake to each holding
+    company (folded and stripped name); unowned blocks on a NULL company of
+    the state class. Unrounded sums, NULL when a group has only NULLs."""
+    return allocated_totals(
+        production,
+        stakes,
+        group_by={"year": F.year("fecha").cast("bigint")},
+        measures={"oil_mbd_sum": F.col("aceite_mbd"), "gas_mmpcd_sum": F.col("gas_mmpcd")},
+        stake_group={"company": company_name(schema.company)},
+        schema=schema,
+    ).select("year", "company", "operator_class", "oil_mbd_sum", "gas_mmpcd_sum")
+
+
+PRODUCTION_BY_COMPANY_SQL = """
+WITH v AS (SELECT * FROM empresas_participantes WHERE interes_de_participacion IS NOT NULL),
+a AS (
+    SELECT CAST(year(p.fecha) AS BIGINT) AS year,
+           regexp_replace(strip_accents(replace(replace(v.empresa, 'ß', 'ss'), chr(160), ' ')), '^[\\s\\x{a0}]+|[\\s\\x{a0}]+$', '', 'g') AS company,
+           CASE WHEN v.interes_de_participacion IS NULL THEN 'PEMEX'
+                WHEN lower(trim(v.empresa)) LIKE '%pemex%' THEN 'PEMEX' ELSE 'Private company' END AS operator_class,
+           p.aceite_mbd * coalesce(v.interes_de_participacion, 1.0) AS oil,
+           p.gas_mmpcd * coalesce(v.interes_de_participacion, 1.0) AS gas
+    FROM produccion_detalle p LEFT JOIN v ON p.bloque = v.bloque
+)
+SELECT year, company, operator_class, sum(oil) AS oil_mbd_sum, sum(gas) AS gas_mmpcd_sum FROM a GROUP BY ALL
+"""
+
+
+def budget_execution_by_class(investments: DataFrame, stakes: DataFrame, schema: StakeSchema = STAKES) -> DataFrame:
+    """How much of its approved budget each owner class spent, per year.
+
+    Rows with a positive approved budget (``aprobado`` not NULL, not NaN,
+    above zero) are split by stake like the investment mart (unowned blocks
+    to the state class). ``approved_mmusd`` sums the allocated budget,
+    ``spent_mmusd`` the allocated spend of the same rows with reversals netted
+    and missing spend skipped; both rounded to 2 decimals.
+    ``execution_pct = 100 x spent / approved`` (unrounded sums), 1 decimal."""
+    spend = F.when(~F.isnan("ejercido"), F.col("ejercido"))
+    totals = allocated_totals(
+        investments.where(positive_measure("aprobado")),
+        stakes,
+        group_by={"year": F.col("ano")},
+        measures={"approved": F.col("aprobado"), "spent": spend},
+        schema=schema,
+    )
+    return totals.select(
+        "year",
+        "operator_class",
+        round_total("approved").alias("approved_mmusd"),
+        round_total("spent").alias("spent_mmusd"),
+        F.round(F.when(F.col("approved") != 0, F.lit(100.0) * F.col("spent") / F.col("approved")), 1).alias(
+            "execution_pct"
+        ),
+    )
+
+
+BUDGET_EXECUTION_BY_CLASS_SQL = """
+WITH f AS (
+    SELECT bloque, ano, aprobado, CASE WHEN NOT isnan(ejercido) THEN ejercido END AS ejercido
+    FROM inversion_detalle WHERE aprobado > 0 AND NOT isnan(aprobado)
+),
+v AS (SELECT * FROM empresas_participantes WHERE interes_de_participacion IS NOT NULL),
+a AS (
+    SELECT f.ano AS year,
+           CASE WHEN v.interes_de_participacion IS NULL THEN 'PEMEX'
+                WHEN lower(trim(v.empresa)) LIKE '%pemex%' THEN 'PEMEX' ELSE 'Private company' END AS operator_class,
+           f.aprobado * coalesce(v.interes_de_participacion, 1.0) AS approved,
+           f.ejercido * coalesce(v.interes_de_participacion, 1.0) AS spent
+    FROM f LEFT JOIN v ON f.bloque = v.bloque
+)
+SELECT year, operator_class, round(sum(approved), 2) AS approved_mmusd, round(sum(spent), 2) AS spent_mmusd,
+       round(CASE WHEN sum(approved) <> 0 THEN 100 * sum(spent) / sum(approved) END, 1) AS execution_pct
+FROM a GROUP BY ALL
+"""

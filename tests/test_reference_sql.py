@@ -55,6 +55,8 @@ CASES = {
     "register_source_views": tables.REGISTER_SOURCE_VIEWS_SQL,
     "stake_csv_roundtrip": tables.STAKE_CSV_ROUNDTRIP_SQL,
     "build_marts": refresh.BUILD_MARTS_SQL,
+    "production_by_company": marts.PRODUCTION_BY_COMPANY_SQL,
+    "budget_execution_by_class": marts.BUDGET_EXECUTION_BY_CLASS_SQL,
 }
 
 
