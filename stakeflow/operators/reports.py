@@ -462,3 +462,31 @@ r AS (
 )
 SELECT year, CAST(rank_no AS BIGINT) AS rank_no, company, total_mmusd FROM r WHERE rank_no <= 10
 """
+
+
+RESERVE_REPLACEMENT_RATE_SQL = """
+WITH v AS (
+    SELECT bloque, interes_de_participacion AS w,
+           CASE WHEN lower(trim(empresa)) LIKE '%pemex%' THEN 'PEMEX' ELSE 'Private company' END AS cls
+    FROM empresas_participantes WHERE interes_de_participacion IS NOT NULL
+),
+r AS (
+    SELECT CAST(year(x.fecha) AS BIGINT) AS year, coalesce(v.cls, 'PEMEX') AS operator_class,
+           x.petroleo_mmb * coalesce(v.w, 1.0) AS oil
+    FROM reservas_detalle x LEFT JOIN v ON x.bloque = v.bloque WHERE x.categoria = '2P'
+),
+rt AS (SELECT year, operator_class, sum(oil) AS res FROM r GROUP BY ALL),
+p AS (
+    SELECT CAST(year(x.fecha) AS BIGINT) AS year, coalesce(v.cls, 'PEMEX') AS operator_class,
+           x.aceite_mbd * day(last_day(x.fecha)) / 1000.0 * coalesce(v.w, 1.0) AS prod
+    FROM produccion_detalle x LEFT JOIN v ON x.bloque = v.bloque
+),
+pt AS (SELECT year, operator_class, sum(prod) AS prod FROM p GROUP BY ALL)
+SELECT c.year, c.operator_class, round(c.res, 2) AS oil_reserves_mmb, round(c.res - b.res, 2) AS reserve_change_mmb,
+       round(pt.prod, 2) AS oil_production_mmb,
+       round(CASE WHEN pt.prod <> 0 THEN (c.res - b.res + pt.prod) / pt.prod END, 3) AS replacement_rate
+FROM rt c
+LEFT JOIN rt b ON b.year = c.year - 1 AND b.operator_class = c.operator_class
+LEFT JOIN pt ON pt.year = c.year AND pt.operator_class = c.operator_class
+WHERE c.year IS NOT NULL
+"""

@@ -50,6 +50,7 @@ CASES = {
     "investment_reserve_lag_correlation": reports.INVESTMENT_RESERVE_LAG_CORRELATION_SQL,
     "top_blocks_by_reserves": reports.TOP_BLOCKS_BY_RESERVES_SQL,
     "top_private_investors": reports.TOP_PRIVATE_INVESTORS_SQL,
+    "reserve_replacement_rate": reports.RESERVE_REPLACEMENT_RATE_SQL,
     "derive_table_names": cleaning.DERIVE_TABLE_NAMES_SQL,
     "sanitize_text_cells": cleaning.SANITIZE_TEXT_CELLS_SQL,
     "register_source_views": tables.REGISTER_SOURCE_VIEWS_SQL,
