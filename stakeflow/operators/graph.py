@@ -7,18 +7,23 @@ smallest label of its blocks, each block the smallest label of its companies,
 and a pointer-jumping step lets a block adopt its label's own label, which
 shortens long chains. No block-to-block pairs are formed, so a company
 holding a third of all blocks costs one grouped minimum, not a quadratic
-fan-out. Each round is checkpointed to cut the lineage, so a lost executor
-recomputes at most one round.
+fan-out. Each round is written once as a table in the shared folder and read
+back, which cuts the lineage, so a lost executor recomputes at most one
+round.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakeflow import session
 from stakeflow.functions.ownership import is_state
 from stakeflow.functions.text import clean_name
 from stakeflow.operators.allocation import STAKES, StakeSchema
+from stakeflow.sources import fs
 
 
 def private_holder_edges(stakes: DataFrame, schema: StakeSchema = STAKES) -> DataFrame:
@@ -36,39 +41,52 @@ def private_holder_edges(stakes: DataFrame, schema: StakeSchema = STAKES) -> Dat
     )
 
 
-def connected_blocks(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_blocks(edges: DataFrame, work_dir: str | None = None, max_rounds: int = 200) -> DataFrame:
     """(bloque, group_id) where ``group_id`` is the smallest block id, in
-    binary order, of the block's connected component."""
+    binary order, of the block's connected component.
+
+    Each round's labels are written once as a table under ``work_dir`` (by
+    default a fresh folder under the session's shared folder) and read back,
+    which cuts the lineage with a single pass; the previous round's folder,
+    made by this call, is then removed."""
+    spark = edges.sparkSession
+    root = work_dir or session.shared_dir(spark, "components", uuid.uuid4().hex)
+    # The edges are read by every round: compute them once.
+    edges.write.parquet(f"{root}/edges")
+    edges = spark.read.parquet(f"{root}/edges")
     labels = edges.select("bloque").distinct().select("bloque", F.col("bloque").alias("label"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        company_label = (
-            edges.join(labels, "bloque").groupBy("company_key").agg(F.min("label").alias("__c"))
-        )
+    previous = None
+    for round_no in range(max_rounds):
+        company_label = edges.join(labels, "bloque").groupBy("company_key").agg(F.min("label").alias("__c"))
         via_company = edges.join(company_label, "company_key").groupBy("bloque").agg(F.min("__c").alias("__b"))
         stepped = labels.join(via_company, "bloque", "left").select(
             "bloque", F.least("label", F.coalesce("__b", "label")).alias("__l")
         )
         jump = stepped.select(F.col("bloque").alias("__l"), F.col("__l").alias("__ll"))
-        updated = (
-            stepped.join(jump, "__l", "left")
-            .select("bloque", F.least("__l", F.coalesce("__ll", "__l")).alias("label"), F.col("__l").alias("__mid"))
+        updated = stepped.join(jump, "__l", "left").select(
+            "bloque", F.least("__l", F.coalesce("__ll", "__l")).alias("label")
         )
         compared = updated.join(labels.withColumnRenamed("label", "__old"), "bloque")
-        compared = compared.checkpoint()
-        settled = compared.where(F.col("label") != F.col("__old")).isEmpty()
+        current = f"{root}/round-{round_no:04d}"
+        compared.write.parquet(current)
+        compared = spark.read.parquet(current)
+        if previous is not None:
+            fs.delete_own(spark, previous)
+        previous = current
         labels = compared.select("bloque", "label")
-        if settled:
+        if compared.where(F.col("label") != F.col("__old")).isEmpty():
             return labels.withColumnRenamed("label", "group_id")
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
-def partner_groups(stakes: DataFrame, schema: StakeSchema = STAKES, max_rounds: int = 200) -> DataFrame:
+def partner_groups(
+    stakes: DataFrame, schema: StakeSchema = STAKES, work_dir: str | None = None, max_rounds: int = 200
+) -> DataFrame:
     """One row per block with a private holder: its consortium id (smallest
     block of the component), the component's block count and distinct
     company count."""
     edges = private_holder_edges(stakes, schema)
-    groups = connected_blocks(edges, max_rounds)
+    groups = connected_blocks(edges, work_dir, max_rounds)
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_blocks"))
     companies = (
         edges.join(groups, "bloque")

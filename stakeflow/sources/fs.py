@@ -77,3 +77,11 @@ def qualify(spark: SparkSession, path: str) -> str:
     """Fully qualified URI of ``path`` (scheme included)."""
     fs, p = _fs_path(spark, path)
     return str(fs.makeQualified(p).toString())
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created earlier in the same run
+    (for example a superseded round of an iterative job). Never call it on a
+    path that came from an argument, a setting or the data."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
