@@ -173,7 +173,7 @@ def normalized_key(c: Column | str) -> Column:
     return F.lower(strip_whitespace(c))
 
 
-# The same rules as plain SQL text (DuckDB dialect), used by the reference
+# The same rules as plain SQL text (DuckDB dialect), used by the SQL
 # queries that state results independently of Spark.
 
 

@@ -1,5 +1,7 @@
 """Hand-computed inputs and expected outputs for the allocation rules.
 
+The rows are invented for the tests; companies and blocks are not real.
+
 The stake rows cover: a state-only block, a mixed block, a block whose only
 stake is NULL, a block with one NULL stake, a duplicated stake, a padded
 state name next to a NULL company, a zero stake, a block only reached by a
