@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from stakeflow.operators import allocation, marts, reports
 from tests import golden
@@ -82,3 +84,45 @@ def test_production_mart_rounds_once(spark):
     ).selectExpr("CAST(fecha AS DATE) AS fecha", "bloque", "aceite_mbd", "gas_mmpcd")
     got = sorted(rows(marts.production_by_participation(prod, stakes)))
     assert got == [(2020, "PEMEX", 1.0, 2.0), (2020, "Private company", 0.01, None)]
+
+
+block_ids = st.sampled_from(["B1", "B2", "B3", "B4", None])
+companies = st.sampled_from(["Pemex Sur", "Alfa SA", " pemex ", None, "Beta"])
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(st.tuples(block_ids, st.integers(2015, 2017), st.integers(1, 10_000)), min_size=1, max_size=30),
+    st.lists(st.tuples(st.sampled_from(["B1", "B2", "B3"]), st.lists(companies, min_size=1, max_size=3))),
+)
+def test_totals_conserved_when_stakes_sum_to_one(spark, facts, owners):
+    stakes = []
+    for block, holders in {b: h for b, h in owners}.items():
+        share = 1.0 / len(holders)
+        stakes += [(block, h, "Operador", share, None) for h in holders]
+    inv = spark.createDataFrame([(b, y, v / 100.0) for b, y, v in facts], golden.INVESTMENTS_SCHEMA)
+    stake_df = spark.createDataFrame(stakes, golden.STAKES_SCHEMA) if stakes else spark.createDataFrame([], golden.STAKES_SCHEMA)
+    totals = {}
+    for r in marts.investment_by_company(inv, stake_df).collect():
+        totals[r.year] = totals.get(r.year, 0.0) + r.total_mmusd
+    expected = {}
+    for _, y, v in facts:
+        expected[y] = expected.get(y, 0.0) + v / 100.0
+    assert totals.keys() == expected.keys()
+    assert all(abs(totals[y] - expected[y]) < 1e-6 for y in expected)
+
+
+def test_marts_do_not_depend_on_partitioning(spark, data_dir):
+    import os
+
+    from stakeflow.sources.tables import scan_source_table
+
+    folder = os.path.join(data_dir, "odd")
+    stakes = scan_source_table(spark, folder, "empresas_participantes")
+    inv = scan_source_table(spark, folder, "inversion_detalle")
+    reserves = scan_source_table(spark, folder, "reservas_detalle")
+    base_inv = rows(marts.investments_by_participation(inv, stakes))
+    base_res = rows(marts.reserves_by_participation(reserves, stakes))
+    for n in (1, 7, 31):
+        assert rows(marts.investments_by_participation(inv.repartition(n), stakes.repartition(n))) == base_inv
+        assert rows(marts.reserves_by_participation(reserves.repartition(n), stakes.repartition(3))) == base_res
