@@ -1,0 +1 @@
+"""Multi-step jobs: the workbook-to-mart refresh."""

@@ -1,0 +1,2 @@
+"""Reading and writing: workbooks, CSV objects, source tables and the
+versioned table store."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: marts kept current and the workbook inbox."""
