@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stakeflow.sources import csv as csv_source
 from stakeflow.sources import store, workbooks, xlsx
 from stakeflow.sources.tables import SOURCE_SCHEMAS, STAKES, load_csv_table
-from tests.xlsx_files import awkward_workbook, simple_workbook
+from tests.xlsx_files import awkward_workbook, dated_workbook, simple_workbook
 
 
 def write(folder, name, data):
@@ -118,3 +118,10 @@ def test_simple_workbook_values(spark, scratch):
     write(scratch, "s.xlsx", simple_workbook(["Año", "Valor"], [["2020", 1.5], [None, 2.0]]))
     rows = workbooks.read_workbook_first_sheets(spark, scratch).where(F.col("column_name") == "Valor").collect()
     assert sorted((r.row_no, r.value) for r in rows) == [(1, "1.5"), (2, "2.0")]
+
+
+def test_both_date_systems(spark, scratch):
+    write(scratch, "a.xlsx", dated_workbook(False))
+    write(scratch, "b.xlsx", dated_workbook(True))
+    got = {r.file_name: r.value for r in workbooks.read_workbook_first_sheets(spark, scratch).collect()}
+    assert got == {"a.xlsx": "2022-01-01", "b.xlsx": "2022-01-01"}

@@ -11,7 +11,9 @@ PNS = "http://schemas.openxmlformats.org/package/2006/relationships"
 WS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet"
 
 
-def workbook(sheets: list[tuple[str, str, str]], shared: list[str], styles: str | None = None) -> bytes:
+def workbook(
+    sheets: list[tuple[str, str, str]], shared: list[str], styles: str | None = None, date1904: bool = False
+) -> bytes:
     """Build a workbook from (sheet name, part file name, sheetData XML)
     tuples in workbook order, a shared-string list (each entry raw ``<si>``
     content) and optional ``cellXfs`` XML."""
@@ -19,7 +21,10 @@ def workbook(sheets: list[tuple[str, str, str]], shared: list[str], styles: str
     with zipfile.ZipFile(out, "w") as zf:
         zf.writestr("[Content_Types].xml", '<?xml version="1.0"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types"/>')
         entries = "".join(f'<sheet name="{n}" sheetId="{i + 1}" r:id="rId{i + 1}"/>' for i, (n, _, _) in enumerate(sheets))
-        zf.writestr("xl/workbook.xml", f'<workbook xmlns="{NS}" xmlns:r="{RNS}"><sheets>{entries}</sheets></workbook>')
+        props = '<workbookPr date1904="1"/>' if date1904 else ""
+        zf.writestr(
+            "xl/workbook.xml", f'<workbook xmlns="{NS}" xmlns:r="{RNS}">{props}<sheets>{entries}</sheets></workbook>'
+        )
         rels = "".join(
             f'<Relationship Id="rId{i + 1}" Type="{WS}" Target="worksheets/{part}"/>' for i, (_, part, _) in enumerate(sheets)
         )
@@ -79,3 +84,15 @@ def simple_workbook(header: list[str], rows: list[list[str | float | None]]) ->
                 cells.append(f'<c r="{col(i)}{r}"><v>{v}</v></c>')
         xml += f'<row r="{r}">{"".join(cells)}</row>'
     return workbook([("Hoja1", "sheet1.xml", xml)], [])
+
+
+def dated_workbook(date1904: bool) -> bytes:
+    """A header and one date-styled cell showing 2022-01-01 in either date
+    system."""
+    serial = 44562 - 1462 if date1904 else 44562
+    data = (
+        '<row r="1"><c r="A1" t="inlineStr"><is><t>Fecha</t></is></c></row>'
+        f'<row r="2"><c r="A2" s="1"><v>{serial}</v></c></row>'
+    )
+    styles = '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs>'
+    return workbook([("Hoja1", "sheet1.xml", data)], [], styles, date1904)
