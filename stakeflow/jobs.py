@@ -56,13 +56,13 @@ def _reserves_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 def investments_by_participation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Investment mart, stored as ``dash_investments_by_participation``."""
     stored = store.save_table(_investment_mart(spark, source_dir), warehouse(spark), refresh.INVESTMENT_MART)
-    return stored.orderBy("year", "operator_class")
+    return marts.sorted_mart(stored)
 
 
 def reserves_by_participation(spark: SparkSession, source_dir: str) -> DataFrame:
     """2P reserves mart, stored as ``dash_reserves_by_participation``."""
     stored = store.save_table(_reserves_mart(spark, source_dir), warehouse(spark), refresh.RESERVES_MART)
-    return stored.orderBy("year", "operator_class")
+    return marts.sorted_mart(stored)
 
 
 def production_by_participation(spark: SparkSession, source_dir: str) -> DataFrame:

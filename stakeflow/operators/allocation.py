@@ -15,9 +15,9 @@ Two physical forms are offered:
 * ``allocated_totals`` returns grouped sums. It first aggregates the facts per
   (block, group) -- a map-side partial aggregate, so a block holding a third
   of all rows shrinks to one row per task before any shuffle -- and joins the
-  small result with per-block stake weights. ``sum(e_i * s_j)`` equals
-  ``sum(e_i) * sum(s_j)``, so only the order of floating-point additions
-  changes.
+  small result with the valid stake rows. ``sum_i(e_i) * s_j`` summed over
+  the stakes equals ``sum(e_i * s_j)``, so only the order of floating-point
+  additions changes.
 """
 
 from __future__ import annotations
@@ -44,7 +44,6 @@ STAKES = StakeSchema()
 
 _KEY = "__block"
 _W = "__weight"
-_N = "__holders"
 _F = "__facts"
 
 
@@ -153,15 +152,14 @@ def allocated_totals(
         *[F.sum(as_col(e)).alias(n) for n, e in measures.items()],
         F.count(F.lit(1)).alias(_F),
     )
-    stake_part = (
-        valid_stakes(stakes, schema)
-        .groupBy(
-            F.col(schema.key).alias(_KEY),
-            owner_class(schema.company).alias("operator_class"),
-            *[as_col(e).alias(n) for n, e in stake_group.items()],
-        )
-        .agg(F.sum(F.col(schema.weight).cast("double")).alias(_W), F.count(F.lit(1)).alias(_N))
+    stake_part = valid_stakes(stakes, schema).select(
+        F.col(schema.key).alias(_KEY),
+        owner_class(schema.company).alias("operator_class"),
+        *[as_col(e).alias(n) for n, e in stake_group.items()],
+        F.col(schema.weight).cast("double").alias(_W),
     )
+    # Each (block, group) fact sum meets each valid stake row of its block:
+    # the join output has (block, group) x holders rows, however many facts.
     joined = fact_part.join(stake_part, on=_KEY, how="left")
     weight = F.col(_W)
     allocated = joined.select(
@@ -169,7 +167,7 @@ def allocated_totals(
         F.when(weight.isNull(), F.lit(default_class)).otherwise(F.col("operator_class")).alias("operator_class"),
         *stake_group.keys(),
         *[(F.col(n) * F.coalesce(weight, F.lit(1.0))).alias(n) for n in measures],
-        (F.col(_F) * F.coalesce(F.col(_N), F.lit(1))).alias(_F),
+        F.col(_F),
     )
     aggs = [F.sum(n).alias(n) for n in measures]
     if row_count:

@@ -30,6 +30,14 @@ def reserve_category(reserves: DataFrame, category: str = RESERVE_CATEGORY) -> D
     return reserves.where(F.col("categoria") == F.lit(category))
 
 
+def sorted_mart(mart: DataFrame) -> DataFrame:
+    """Rows of a mart by year (NULL first), then class. A mart has one row per
+    (year, owner class), so the finished rows are moved into one partition
+    and sorted there, which avoids the sampling pass of a global range sort
+    while the aggregation before it keeps all its tasks."""
+    return mart.repartition(1).sortWithinPartitions("year", "operator_class")
+
+
 def company_name(c: str = "empresa"):
     """Company as reported: folded to ASCII and stripped, case kept."""
     return strip_whitespace(ascii_fold(c))
@@ -50,9 +58,7 @@ def investments_by_participation(
         measures={"total": F.col("ejercido")},
         schema=schema,
     )
-    return totals.select(
-        "year", "operator_class", round_total("total").alias("total_investment_mmusd")
-    ).orderBy("year", "operator_class")
+    return sorted_mart(totals.select("year", "operator_class", round_total("total").alias("total_investment_mmusd")))
 
 
 INVESTMENTS_BY_PARTICIPATION_SQL = """
@@ -98,12 +104,14 @@ def reserves_by_participation(
         measures={"oil": F.col("petroleo_mmb"), "gas": F.col("gas_mmmpc")},
         schema=schema,
     )
-    return totals.select(
-        "year",
-        "operator_class",
-        round_total("oil").alias("total_oil_reserves"),
-        round_total("gas").alias("total_gas_reserves"),
-    ).orderBy("year", "operator_class")
+    return sorted_mart(
+        totals.select(
+            "year",
+            "operator_class",
+            round_total("oil").alias("total_oil_reserves"),
+            round_total("gas").alias("total_gas_reserves"),
+        )
+    )
 
 
 RESERVES_BY_PARTICIPATION_SQL = """
