@@ -125,3 +125,17 @@ def test_both_date_systems(spark, scratch):
     write(scratch, "b.xlsx", dated_workbook(True))
     got = {r.file_name: r.value for r in workbooks.read_workbook_first_sheets(spark, scratch).collect()}
     assert got == {"a.xlsx": "2022-01-01", "b.xlsx": "2022-01-01"}
+
+
+def test_csv_round_trip_keeps_microseconds_and_doubles(spark, scratch):
+    import datetime as dt
+
+    rows = [
+        (dt.datetime(2020, 1, 2, 3, 4, 5, 123456), dt.date(2020, 1, 31), 1.0000000000000002),
+        (dt.datetime(2021, 5, 6), None, None),
+    ]
+    schema = "t timestamp_ntz, d date, x double"
+    df = spark.createDataFrame(rows, schema)
+    csv_source.write_csv(df, f"{scratch}/t.csv")
+    back = csv_source.read_csv(spark, f"{scratch}/t.csv", schema)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
