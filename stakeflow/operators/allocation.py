@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakeflow.functions.ownership import STATE_CLASS, owner_class
+from stakeflow.functions.ownership import STATE_CLASS, owner_class, weighted
 
 
 @dataclass(frozen=True)
@@ -117,7 +117,7 @@ def allocate_rows(
         F.col("__company").alias(schema.company),
         F.when(weight.isNull(), F.lit(default_class)).otherwise(F.col("__class")).alias("operator_class"),
         weight.alias("stake"),
-        *[(F.col(f"__m_{n}") * F.coalesce(weight, F.lit(1.0))).alias(n) for n in measures],
+        *[weighted(f"__m_{n}", weight).alias(n) for n in measures],
     )
 
 
@@ -166,7 +166,7 @@ def allocated_totals(
         *group_by.keys(),
         F.when(weight.isNull(), F.lit(default_class)).otherwise(F.col("operator_class")).alias("operator_class"),
         *stake_group.keys(),
-        *[(F.col(n) * F.coalesce(weight, F.lit(1.0))).alias(n) for n in measures],
+        *[weighted(n, weight).alias(n) for n in measures],
         F.col(_F),
     )
     aggs = [F.sum(n).alias(n) for n in measures]
