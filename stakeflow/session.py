@@ -2,9 +2,9 @@
 
 Jobs that store tables, lake objects or checkpoints need a folder every
 executor can reach. It is taken from the session's ``spark.checkpoint.dir``
-(set by the cluster); only when that is unset, as in a local test session,
-is a private temporary folder created and installed as the checkpoint
-directory.
+(set by the cluster); only when that is unset in a local session, as in
+tests, is a private temporary folder created and installed as the checkpoint
+directory. On a cluster an unset setting is an error.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ def shared_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="stakeflow-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
