@@ -66,30 +66,38 @@ def reserves_by_participation(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def production_by_participation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly oil and gas production split between the state company and private companies."""
     return marts.production_by_participation(_t(spark, source_dir, PRODUCTION), _t(spark, source_dir, STAKES))
 
 
 def reserves_all_categories_by_participation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.reserves_all_categories_by_participation(_t(spark, source_dir, RESERVES), _t(spark, source_dir, STAKES))
+    """The reserves mart for every category label as stored."""
+    reserves, stakes = _t(spark, source_dir, RESERVES), _t(spark, source_dir, STAKES)
+    return marts.reserves_all_categories_by_participation(reserves, stakes)
 
 
 def allocate_investment_by_stake(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row-level allocation of positive investment to each stake holder, or to the state company."""
     return marts.allocate_investment_by_stake(_t(spark, source_dir, INVESTMENTS), _t(spark, source_dir, STAKES))
 
 
 def investment_by_company(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Positive investment allocated to each holding company per year."""
     return marts.investment_by_company(_t(spark, source_dir, INVESTMENTS), _t(spark, source_dir, STAKES))
 
 
 def reserves_by_company(spark: SparkSession, source_dir: str) -> DataFrame:
+    """2P oil and gas reserves allocated to each holding company per year."""
     return marts.reserves_by_company(_t(spark, source_dir, RESERVES), _t(spark, source_dir, STAKES))
 
 
 def investment_by_block_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Positive investment per block and year, before any ownership split."""
     return marts.investment_by_block_year(_t(spark, source_dir, INVESTMENTS))
 
 
 def investment_by_activity_and_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The investment mart with the cleaned activity as an extra group."""
     return marts.investment_by_activity_and_class(_t(spark, source_dir, INVESTMENTS), _t(spark, source_dir, STAKES))
 
 
@@ -102,27 +110,32 @@ def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def blocks_with_valid_stakes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Blocks with at least one non-NULL stake."""
     return quality.blocks_with_valid_stakes(_t(spark, source_dir, STAKES))
 
 
 def facts_with_owners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Investment rows whose block has a valid stake."""
     return allocation.facts_with_owners(_t(spark, source_dir, INVESTMENTS), _t(spark, source_dir, STAKES))
 
 
 def facts_without_owners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Investment rows whose block has no valid stake (they fall back to the state company)."""
     return allocation.facts_without_owners(_t(spark, source_dir, INVESTMENTS), _t(spark, source_dir, STAKES))
 
 
 def blocks_without_investment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Owned blocks with no positive investment row."""
     return quality.blocks_without_investment(_t(spark, source_dir, STAKES), _t(spark, source_dir, INVESTMENTS))
 
 
 def unmatched_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact keys that match no stake row, with their near matches."""
     return quality.unmatched_fact_keys(_facts(spark, source_dir), _t(spark, source_dir, STAKES))
 
 
 def partner_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    session.shared_root(spark)
+    """Consortia: blocks linked through shared private holders."""
     return graph.partner_groups(_t(spark, source_dir, STAKES))
 
 
@@ -130,26 +143,32 @@ def partner_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def classify_owners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Owner class of every company name."""
     return quality.classify_owners(_t(spark, source_dir, STAKES))
 
 
 def validate_stake_sums(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Blocks whose valid stakes do not add up to one."""
     return quality.validate_stake_sums(_t(spark, source_dir, STAKES))
 
 
 def duplicate_stake_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Companies listed more than once in the same block."""
     return quality.duplicate_stake_rows(_t(spark, source_dir, STAKES))
 
 
 def block_ownership_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per block: holders, state and private stake, ownership mix."""
     return quality.block_ownership_profile(_t(spark, source_dir, STAKES))
 
 
 def ownership_mix_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Blocks per ownership mix."""
     return quality.ownership_mix_summary(quality.block_ownership_profile(_t(spark, source_dir, STAKES)))
 
 
 def company_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spellings of one company that clean to the same name."""
     return quality.company_name_variants(_t(spark, source_dir, STAKES))
 
 
@@ -161,30 +180,37 @@ def quarantine_investment_rows(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def reserve_category_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reserve rows per category label as stored."""
     return quality.reserve_category_profile(_t(spark, source_dir, RESERVES))
 
 
 def column_null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of every column of the source tables."""
     return quality.column_null_counts(scan_source_tables(spark, source_dir, SOURCE_TABLES))
 
 
 def year_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per fact table and year, flagging years outside the reporting period."""
     return quality.year_coverage(_facts(spark, source_dir))
 
 
 def restated_production_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Production keys reported with different figures."""
     return quality.restated_production_rows(_t(spark, source_dir, PRODUCTION))
 
 
 def late_published_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows published long after the period they describe."""
     return quality.late_published_rows(_facts(spark, source_dir))
 
 
 def approx_distinct_companies_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate number of companies receiving investment per year."""
     return approx.approx_distinct_companies_by_year(_t(spark, source_dir, INVESTMENTS), _t(spark, source_dir, STAKES))
 
 
 def approx_spend_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of positive spend per year."""
     return approx.approx_spend_quantiles(_t(spark, source_dir, INVESTMENTS))
 
 
@@ -192,54 +218,66 @@ def approx_spend_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def investment_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly investment per owner class, 2015 to 2024 (stacked bars)."""
     return reports.investment_trend(_investment_mart(spark, source_dir))
 
 
 def investment_shares_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each owner class's percentage of yearly investment."""
     return reports.investment_shares_by_year(_investment_mart(spark, source_dir))
 
 
 def investment_yoy_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change of each class's investment against the calendar year before."""
     return reports.investment_yoy_change(_investment_mart(spark, source_dir))
 
 
 def cumulative_investment_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running total of each class's investment."""
     return reports.cumulative_investment_by_class(_investment_mart(spark, source_dir))
 
 
 def private_share_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares trend of the private share of investment."""
     return reports.private_share_trend(_investment_mart(spark, source_dir))
 
 
 def reserve_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each class's share of 2P oil and gas reserves in 2016 and 2024 (donuts)."""
     return reports.reserve_shares(_reserves_mart(spark, source_dir))
 
 
 def reserve_share_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change of each class's reserve shares between 2016 and 2024."""
     return reports.reserve_share_shift(_reserves_mart(spark, source_dir))
 
 
 def reserve_change_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change of each class's 2P reserves against the calendar year before."""
     return reports.reserve_change_by_class(_reserves_mart(spark, source_dir))
 
 
 def investment_reserve_lag_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation of the private investment share with next year's reserve share change."""
     return reports.investment_reserve_lag_correlation(
         _investment_mart(spark, source_dir), _reserves_mart(spark, source_dir)
     )
 
 
 def reserve_replacement_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly oil reserve replacement rate per owner class."""
     return reports.reserve_replacement_rate(
         _t(spark, source_dir, RESERVES), _t(spark, source_dir, PRODUCTION), _t(spark, source_dir, STAKES)
     )
 
 
 def top_blocks_by_reserves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten blocks with the largest 2P oil reserves per year."""
     return reports.top_blocks_by_reserves(_t(spark, source_dir, RESERVES))
 
 
 def top_private_investors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten private companies with the largest allocated investment per year."""
     return reports.top_private_investors(investment_by_company(spark, source_dir))
 
 
@@ -264,6 +302,7 @@ def derive_table_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def register_source_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Register the source tables as views under their names."""
     return _register_views(scan_source_tables(spark, source_dir, SOURCE_TABLES))
 
 
@@ -276,8 +315,10 @@ def stake_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def production_by_company(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly oil and gas production allocated to each holding company."""
     return marts.production_by_company(_t(spark, source_dir, PRODUCTION), _t(spark, source_dir, STAKES))
 
 
 def budget_execution_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allocated spend against allocated approved budget per owner class and year."""
     return marts.budget_execution_by_class(_t(spark, source_dir, INVESTMENTS), _t(spark, source_dir, STAKES))
