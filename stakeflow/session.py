@@ -31,17 +31,20 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Shared folder for this library's outputs, under the cluster's
-    checkpoint directory."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    """Shared folder for this library's outputs: under the cluster's
+    ``spark.checkpoint.dir``, else under the checkpoint folder that the session
+    already has. The same session always gets the same folder."""
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
+    if not base and context.getCheckpointDir():
+        # Spark appends a folder of its own to the one that was set.
+        base = context.getCheckpointDir().rstrip("/").rpartition("/")[0]
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="stakeflow-")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(base)
     return base.rstrip("/") + "/stakeflow"
 
 
