@@ -3,12 +3,18 @@ tables as Parquet (``<name>.parquet``) and returns the result DataFrame."""
 
 from __future__ import annotations
 
+import hashlib
 import os
+import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakeflow.llm import lines, mixing, rules, tokens
+from stakeflow import session
+from stakeflow.llm import bpe, lines, mixing, rules, similarity, tokens, warc
 from stakeflow.llm.common import stored
 
 
@@ -47,3 +53,35 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     plan = mixing.sampled_copies(table(spark, source_dir, "documents"))
     rows = plan.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
     return rows.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "copies")
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token count of each document, with digests of its token ids and of the
+    text that they decode to."""
+    file = tokenizer_file("word_bpe_49k.json")
+    decoded = bpe.decode_documents(bpe.encode_documents(table(spark, source_dir, "documents"), file), file)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(1)
+            values, ends = ids.values.to_numpy().astype("<u4", copy=False), ids.offsets.to_numpy()
+            found = [hashlib.sha256(np.ascontiguousarray(values[a:b])).hexdigest() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            lengths = pa.array(np.diff(ends), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), lengths, pa.array(found, pa.string()), batch.column(2)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    columns = decoded.select("id", "ids", F.sha2("text", 256).alias("text"))
+    return columns.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    grouped = similarity.similar_groups(table(spark, source_dir, "documents"))
+    return grouped.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages to web archives and list the records read back from them."""
+    folder = session.shared_dir(spark, "archives", uuid.uuid4().hex)
+    warc.write_archive(table(spark, source_dir, "pages"), folder)
+    columns = (F.col("page").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return warc.read_archive(spark, folder).select(*columns)
