@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeflow import session
-from stakeflow.llm import bpe, lines, mixing, rules, similarity, tokens, warc
+from stakeflow.llm import bpe, licences, lines, mixing, personal, rules, similarity, tokens, warc
 from stakeflow.llm.common import stored
 
 
@@ -85,3 +85,18 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     warc.write_archive(table(spark, source_dir, "pages"), folder)
     columns = (F.col("page").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
     return warc.read_archive(spark, folder).select(*columns)
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document holds personal data: counts and places of the fixed
+    patterns' matches, and all places including those found by context."""
+    found = personal.personal_spans(table(spark, source_dir, "documents"))
+    kinds = F.transform("base", lambda span: span["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
+    base, spans = personal.written(F.col("base")), personal.written(F.concat("base", "added"))
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(base, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def file_licences(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """The licence of each of ``files`` (doc_id, path, text), own or inherited."""
+    return licences.scan_licences(files, "doc_id").withColumnRenamed("id", "doc_id")
