@@ -9,7 +9,6 @@ result equals the encoding of the whole text.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stakeflow.llm.common import rows_of, stored
+from stakeflow.llm.common import load_tokenizer, rows_of, stored
 from stakeflow.llm.repeats import FILTER_BITS, contains, repeated_items
 
 WINDOW = 32
@@ -35,15 +34,6 @@ CACHED_WORDS = 400_000
 BATCH_IDS = 2_000_000
 
 
-def load_tokenizer(config: str) -> Tokenizer:
-    """Tokenizer for use in a task: Spark already keeps every core busy."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(config)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 def chunks(raw: bytes) -> list[bytes]:
     """Cut UTF-8 text where the hash of the last ``WINDOW`` bytes has
     ``CUT_BITS`` leading zeros, never inside a character."""

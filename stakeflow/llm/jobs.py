@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeflow import session
-from stakeflow.llm import bpe, licences, lines, mixing, personal, rules, similarity, tokens, warc
+from stakeflow.llm import bpe, licences, lines, mixing, neighbours, personal, rules, similarity, tokens, warc
 from stakeflow.llm.common import stored
 
 
@@ -100,3 +100,9 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
 def file_licences(spark: SparkSession, files: DataFrame) -> DataFrame:
     """The licence of each of ``files`` (doc_id, path, text), own or inherited."""
     return licences.scan_licences(files, "doc_id").withColumnRenamed("id", "doc_id")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    found = neighbours.nearest_neighbours(table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")

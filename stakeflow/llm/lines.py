@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stakeflow.llm.common import SPACES, free_name, rows_of
+from stakeflow.llm.common import SPACES, free_name, rows_of, stored
 from stakeflow.llm.repeats import FILTER_BITS, contains, repeated_items
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -77,8 +77,9 @@ def drop_repeated_lines(
             yield pa.RecordBatch.from_arrays([pa.array(ids, batch.schema[0].type), pa.array(lines, pa.string())], ["id", "line"])
 
     id_type = pairs.schema["id"].dataType
-    suspected = pairs.mapInArrow(suspects, T.StructType([T.StructField("id", id_type), T.StructField("line", T.StringType())]))
-    owners = suspected.groupBy("line").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
+    suspected = stored(pairs.mapInArrow(suspects, T.StructType([T.StructField("id", id_type), T.StructField("line", T.StringType())])))
+    # Stored, so that the join below can split a line that very many documents have.
+    owners = stored(suspected.groupBy("line").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last"))
     dropped = (
         suspected.join(owners, "line").where("id > owner").groupBy(F.col("id").alias("dropped_from")).agg(F.collect_set("line").alias("lines"))
     )

@@ -15,19 +15,19 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import regex
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from stakeflow.llm.common import rows_of
+from stakeflow.llm.common import load_tokenizer, rows_of
 
 #: The split of byte-level tokenizers: contractions, words, numbers, signs, white space.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Documents of one block at most; their places fit 16 bits.
 BLOCK_DOCS = 1 << 16
 #: Distinct (document, pre-token) pairs that a task gathers before it passes them on.
-BLOCK_PAIRS = 4_000_000
+BLOCK_PAIRS = 1_500_000
 
 
 def splitter(config: str) -> Callable[[str], list[str]]:
@@ -53,17 +53,64 @@ def splitter(config: str) -> Callable[[str], list[str]]:
     return split
 
 
-def slices(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Binary array whose elements are runs of ``values`` of the given lengths."""
-    offsets = np.concatenate([[0], np.cumsum(lengths)]) * values.itemsize
-    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(values)])
-
-
-def joined(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    """All elements of a binary array as one array of numbers, and their lengths."""
-    lengths = pa.compute.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64)
-    data = b"".join(column.to_pylist())
-    return np.frombuffer(data, kind), lengths // np.dtype(kind).itemsize
+def packed(**columns: pa.Array | np.ndarray) -> bytes:
+    """Columns of equal length as one value, in Arrow's own format."""
+    batch = pa.record_batch({name: pa.array(c) if isinstance(c, np.ndarray) else c for name, c in columns.items()})
+    with pa.BufferOutputStream() as out:
+        with pa.ipc.new_stream(out, batch.schema) as writer:
+            writer.write_batch(batch)
+        return out.getvalue().to_pybytes()
+
+
+def unpacked(data: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(data).read_next_batch()
+
+
+class Block:
+    """Pre-token frequencies of some documents, gathered document by document."""
+
+    def __init__(self, number: int) -> None:
+        self.number = number
+        self.codes: dict[str, int] = defaultdict(itertools.count().__next__)
+        self.found: list[np.ndarray] = []
+        self.often: list[np.ndarray] = []
+        self.sizes: list[int] = []
+        self.pairs = 0
+
+    def add(self, text: str, split: Callable[[str], list[str]]) -> None:
+        codes = np.fromiter(map(self.codes.__getitem__, split(text)), np.int32)
+        found, often = np.unique(codes, return_counts=True)
+        self.found.append(found)
+        self.often.append(often.astype(np.uint32))
+        self.sizes.append(len(text.encode()))
+        self.pairs += len(found)
+
+    def full(self) -> bool:
+        return len(self.sizes) == BLOCK_DOCS or self.pairs > BLOCK_PAIRS
+
+    def rows(self, ids: pa.Array, shares: int) -> Iterator[tuple[int, int, str, bytes]]:
+        """(share, block, kind, data): the documents, and the frequencies cut into
+        ``shares`` by a hash of the pre-token."""
+        yield self.number % shares, self.number, "documents", packed(id=ids, size=np.array(self.sizes, np.int64))
+        if not self.pairs:
+            return
+        words = list(self.codes)
+        share = np.fromiter((xxhash.xxh3_64_intdigest(w) % shares for w in words), np.int32, len(words))
+        by_share = np.argsort(share, kind="stable")
+        place = np.empty(len(words), np.int32)
+        place[by_share] = np.arange(len(words), dtype=np.int32)
+        code = place[np.concatenate(self.found)]
+        order = np.argsort(code, kind="stable")
+        document = np.repeat(np.arange(len(self.found), dtype=np.uint16), [len(f) for f in self.found])[order]
+        often, code = np.concatenate(self.often)[order], code[order]
+        words = pa.array(words, pa.string()).take(pa.array(by_share))
+        cuts = np.searchsorted(share[by_share], np.arange(shares + 1))
+        pairs = np.searchsorted(code, cuts)
+        lengths = np.bincount(code, minlength=len(words)).astype(np.int32)
+        for number in np.flatnonzero(cuts[1:] > cuts[:-1]).tolist():
+            own, held = slice(cuts[number], cuts[number + 1]), slice(pairs[number], pairs[number + 1])
+            yield number, self.number, "words", packed(word=words[own], documents=lengths[own])
+            yield number, self.number, "counts", packed(document=document[held], often=often[held])
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -74,125 +121,76 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     own, so repeated rows come back repeated and null ids stay. ``docs`` should
     be a scan or a stored table, whose rows come in the same order if a task is
     run again.
+
+    The pre-tokens are dealt to as many shares as the session has shuffle
+    partitions; the distinct ones of a share must fit one task.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         config = file.read()
     splitter(config)  # fails here if the tokenizer is of another kind
+    shares = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    id_type = pairs.schema["id"].dataType.simpleString()
 
-    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each block of documents: a row with their ids and sizes, and for
-        each distinct pre-token the places of the documents that hold it and how often."""
-        split, part, blocks = splitter(config), TaskContext.get().partitionId() << 32, itertools.count()
-        names = ["pre_token", "block", "places", "counts", "ids", "sizes"]
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            block = part + next(blocks)
-            kind = ids.type
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([None], pa.string()), pa.array([block]), pa.array([None], pa.binary()), pa.array([None], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([np.array(sizes, np.int64).tobytes()]),
-                ],
-                names,
-            )
-            if not codes:
-                return
-            place = np.repeat(np.arange(len(codes), dtype=np.uint16), [len(c) for c in codes])
-            code, count = np.concatenate(codes), np.concatenate(counts)
-            order = np.argsort(code, kind="stable")
-            lengths, texts = np.bincount(code, minlength=len(vocabulary)), pa.array(list(vocabulary), pa.string())
-            places, count, ends = place[order], count[order].astype(np.uint32), np.cumsum(lengths)
-            for start in range(0, len(texts), 20_000):
-                stop = min(start + 20_000, len(texts))
-                rows = slice(ends[start] - lengths[start], ends[stop - 1])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        texts[start:stop], pa.array(np.full(stop - start, block)), slices(places[rows], lengths[start:stop]),
-                        slices(count[rows], lengths[start:stop]), pa.nulls(stop - start, pa.list_(kind)), pa.nulls(stop - start, pa.binary()),
-                    ],
-                    names,
-                )
+    def batch_of(rows: list[tuple[int, int, str, bytes]]) -> pa.RecordBatch:
+        kinds = {"share": pa.int32(), "block": pa.int64(), "kind": pa.string(), "data": pa.binary()}
+        return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds.values(), strict=True)], list(kinds))
 
+    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, number = splitter(config), TaskContext.get().partitionId() << 32
         for batch in batches:
-            vocabulary: dict[str, int] = defaultdict(itertools.count().__next__)
-            sizes, codes, counts, pairs_held, first = [], [], [], 0, 0
-            for row, (text,) in enumerate(rows_of(batch.select([1]))):
-                text = text or ""
-                found, often = np.unique(np.fromiter(map(vocabulary.__getitem__, split(text)), np.int64), return_counts=True)
-                sizes.append(len(text.encode()))
-                codes.append(found)
-                counts.append(often)
-                pairs_held += len(found)
-                if len(sizes) == BLOCK_DOCS or pairs_held > BLOCK_PAIRS or row == batch.num_rows - 1:
-                    ids = batch.column(0)[first : row + 1]
-                    yield from flush()
-                    vocabulary = defaultdict(itertools.count().__next__)
-                    sizes, codes, counts, pairs_held, first = [], [], [], 0, row + 1
+            block, first = Block(number), 0
+            for row, (text,) in enumerate(rows_of(batch.select([1])), 1):
+                block.add(text or "", split)
+                if block.full() or row == batch.num_rows:
+                    yield batch_of(list(block.rows(batch.column(0)[first:row], shares)))
+                    number, first = number + 1, row
+                    block = Block(number)
 
     def add_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Count the pieces of each distinct pre-token once and add them up for
-        each document. Equal pre-tokens come one after the other."""
-        tokenizer = Tokenizer.from_str(config)
-        names, kind = ["block", "ids", "sizes", "places", "sums"], None
-        last, last_count, held = None, 0, []
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            at = np.concatenate([h[0] for h in held])
-            keys, inverse = np.unique(at, return_inverse=True)
-            sums = np.bincount(inverse, np.concatenate([h[1] for h in held])).astype(np.int64)
-            blocks, lengths = np.unique(keys >> 16, return_counts=True)
-            empty = [pa.nulls(len(blocks), kind), pa.nulls(len(blocks), pa.binary())]
-            places = slices((keys & 0xFFFF).astype(np.uint16), lengths)
-            yield pa.RecordBatch.from_arrays([pa.array(named[blocks]), *empty, places, slices(sums.astype(np.uint32), lengths)], names)
-
-        numbers: dict[int, int] = {}
+        """Count the pieces of each distinct pre-token of a share once, and add
+        them up for the documents of each block."""
+        tokenizer, share, pieces = load_tokenizer(config), None, {}
         for batch in batches:
-            kind = batch.column(4).type
-            if (docs_rows := batch.filter(pa.compute.is_null(batch.column(0)))).num_rows:
-                empty = pa.nulls(docs_rows.num_rows, pa.binary())
-                yield pa.RecordBatch.from_arrays([docs_rows.column(1), docs_rows.column(4), docs_rows.column(5), empty, empty], names)
-            batch = batch.filter(pa.compute.is_valid(batch.column(0)))
-            if not batch.num_rows:
-                continue
-            coded = batch.column(0).dictionary_encode()
-            distinct = coded.dictionary.to_pylist()
-            pieces = np.array([len(e) for e in tokenizer.encode_batch_fast(distinct, add_special_tokens=False)]) if distinct[1:] or distinct[0] != last else np.array([last_count])
-            last, last_count = distinct[-1], pieces[-1]
-            places, lengths = joined(batch.column(2), "<u2")
-            counts, _ = joined(batch.column(3), "<u4")
-            blocks = np.array([numbers.setdefault(b, len(numbers)) for b in batch.column(1).to_pylist()], np.int64)
-            weights = pieces[coded.indices.to_numpy()]
-            held.append(((np.repeat(blocks, lengths) << 16) | places, np.repeat(weights, lengths) * counts))
-            if sum(len(h[0]) for h in held) > BLOCK_PAIRS:
-                named = np.array(list(numbers), np.int64)
-                yield from flush()
-                held, numbers = [], {}
-        if held:
-            named = np.array(list(numbers), np.int64)
-            yield from flush()
+            for of, block, kind, data in rows_of(batch, 8):
+                if kind == "documents":
+                    yield batch_of([(0, block, kind, data)])
+                    continue
+                if kind == "words":
+                    if of != share:
+                        share, pieces = of, {}
+                    words, lengths = unpacked(data).columns
+                    words = words.to_pylist()
+                    new = [w for w in words if w not in pieces]
+                    pieces.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+                    each = np.repeat(np.fromiter(map(pieces.__getitem__, words), np.int64, len(words)), lengths.to_numpy())
+                    continue
+                document, often = (c.to_numpy() for c in unpacked(data).columns)  # those of the words just read
+                sums = np.bincount(document, each * often).astype(np.int64)
+                found = np.flatnonzero(sums)
+                yield batch_of([(0, block, kind, packed(document=found.astype(np.uint16), tokens=sums[found].astype(np.uint32)))])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add up the sums of each block and give them back to its documents."""
-        ids: dict[int, tuple[pa.Array, np.ndarray]] = {}
-        sums: dict[int, np.ndarray] = {}
+        """Add up the sums of each block and give them to its documents."""
+        current, documents, sums = None, None, np.zeros(BLOCK_DOCS, np.int64)
+
+        def result() -> pa.RecordBatch:
+            return pa.record_batch([*documents.columns, pa.array(sums[: documents.num_rows])], ["id", "n_bytes", "n_tokens"])
+
         for batch in batches:
-            for row in range(batch.num_rows):
-                block = batch.column(0)[row].as_py()
-                total = sums.setdefault(block, np.zeros(BLOCK_DOCS, np.int64))
-                if batch.column(1)[row].is_valid:
-                    # A copy, so that the batch can go.
-                    ids[block] = pa.concat_arrays([batch.column(1)[row].values]), np.frombuffer(batch.column(2)[row].as_py(), np.int64)
+            for _, block, kind, data in rows_of(batch, 64):
+                if block != current:
+                    if documents:
+                        yield result()
+                    current, documents, sums = block, None, np.zeros(BLOCK_DOCS, np.int64)
+                if kind == "documents":
+                    documents = unpacked(data)
                 else:
-                    places = np.frombuffer(batch.column(3)[row].as_py(), "<u2")
-                    total[places] += np.frombuffer(batch.column(4)[row].as_py(), "<u4")
-        for block, (own, sizes) in ids.items():
-            yield pa.RecordBatch.from_arrays([own, pa.array(sizes), pa.array(sums[block][: len(own)])], ["id", "n_bytes", "n_tokens"])
-
-    found = pairs.mapInArrow(
-        frequencies, f"pre_token string, block long, places binary, counts binary, ids array<{id_type}>, sizes binary"
-    )
-    dealt = found.repartition(F.coalesce("pre_token", F.col("block").cast("string"))).sortWithinPartitions("pre_token")
-    summed = dealt.mapInArrow(add_pieces, f"block long, ids array<{id_type}>, sizes binary, places binary, sums binary")
-    return summed.repartition("block").mapInArrow(finish, f"id {id_type}, n_bytes long, n_tokens long")
+                    document, tokens = (c.to_numpy() for c in unpacked(data).columns)
+                    sums[document] += tokens
+        if documents:
+            yield result()
+
+    schema = "share int, block long, kind string, data binary"
+    found = pairs.mapInArrow(frequencies, schema).repartition(shares, "share").sortWithinPartitions("share", "block", F.desc("kind"))
+    summed = found.mapInArrow(add_pieces, schema).repartition("block").sortWithinPartitions("block")
+    return summed.mapInArrow(finish, f"id {pairs.schema['id'].dataType.simpleString()}, n_bytes long, n_tokens long")
