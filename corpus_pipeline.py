@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeflow import session
-from stakeflow.llm import jobs, lines, mixing, rules
+from stakeflow.llm import bpe, jobs, lines, mixing, rules, similarity
 from stakeflow.llm.common import stored
 
 
@@ -26,15 +26,33 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -
     return lines.drop_repeated_lines(docs).select(docs.columns)
 
 
+def keep_one_near_copy(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Of each group of near copies the document with the smallest id. Equal rows
+    are one document; other documents without an id all stay."""
+    grouped = similarity.similar_groups(docs)
+    copies = grouped.where(F.col("id") != F.col("component_id")).select(F.col("id").alias("copy")).distinct()
+    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti").dropDuplicates(["doc_id", "text"])
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents as often as the mix of the sources takes them."""
     return mixing.mix_sources(docs)
 
 
+def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """doc_id, ids (packed token ids), n_tokens and text (what the ids decode to)
+    of every document."""
+    file = jobs.tokenizer_file("word_bpe_49k.json")
+    decoded = bpe.decode_documents(bpe.encode_documents(docs, file), file)
+    return decoded.select(F.col("id").alias("doc_id"), "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "text")
+
+
 STAGES = [
     ("quality rules", keep_good_documents),
     ("line dedup", drop_repeated_lines),
+    ("similar documents", keep_one_near_copy),
     ("source mix", mix_sources),
+    ("encoding", encode),
 ]
 
 

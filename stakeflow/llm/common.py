@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from stakeflow import session
+from stakeflow.sources import fs
 
 #: The characters that separate words and pad lines: space, tab, line feed,
 #: vertical tab, form feed and carriage return.
@@ -26,13 +27,29 @@ def free_name(df: DataFrame, base: str) -> str:
     return name
 
 
+class Workspace:
+    """Tables that one run writes under the session's shared folder and reads
+    back. Later steps then share one computation, whose rows survive lost
+    executors. ``clear`` deletes them all once nothing reads them any more."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.folder = session.shared_dir(spark, "corpus", uuid.uuid4().hex)
+        self.tables = 0
+
+    def stored(self, df: DataFrame) -> DataFrame:
+        self.tables += 1
+        path = f"{self.folder}/{self.tables}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        fs.delete_own(self.spark, self.folder)
+
+
 def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` once under the session's shared folder and read it back.
-    Later steps then share one computation whose rows survive lost executors."""
-    spark: SparkSession = df.sparkSession
-    path = session.shared_dir(spark, "corpus", uuid.uuid4().hex)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    """``df`` written once and read back, for as long as the session's shared folder is kept."""
+    return Workspace(df.sparkSession).stored(df)
 
 
 def rows_of(batch: pa.RecordBatch, rows: int = 256) -> Iterator[tuple]:

@@ -3,13 +3,9 @@ tables as Parquet (``<name>.parquet``) and returns the result DataFrame."""
 
 from __future__ import annotations
 
-import hashlib
 import os
 import uuid
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,17 +56,9 @@ def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     text that they decode to."""
     file = tokenizer_file("word_bpe_49k.json")
     decoded = bpe.decode_documents(bpe.encode_documents(table(spark, source_dir, "documents"), file), file)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(1)
-            values, ends = ids.values.to_numpy().astype("<u4", copy=False), ids.offsets.to_numpy()
-            found = [hashlib.sha256(np.ascontiguousarray(values[a:b])).hexdigest() for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            lengths = pa.array(np.diff(ends), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), lengths, pa.array(found, pa.string()), batch.column(2)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    columns = decoded.select("id", "ids", F.sha2("text", 256).alias("text"))
-    return columns.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return decoded.select(
+        F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:

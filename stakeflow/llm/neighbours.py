@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from stakeflow.llm.common import stored
+from stakeflow.llm.common import Workspace, stored
 
 #: Nodes that are handled together.
 BLOCK_NODES = 4096
@@ -60,7 +60,8 @@ def best(owner: np.ndarray, other: np.ndarray, score: np.ndarray, most: int, *mo
 
 
 def first_graph(vectors: DataFrame, blocks: int, most: int) -> DataFrame:
-    """Each node's best neighbours within its own block, which is a random one."""
+    """Each node's best neighbours within two random blocks that hold it. The
+    second block links nodes that the first one keeps apart."""
 
     def compare(block: pa.Table) -> pa.Table:
         nodes, data = block["node"].to_numpy(), matrix(block["vector"])
@@ -68,7 +69,7 @@ def first_graph(vectors: DataFrame, blocks: int, most: int) -> DataFrame:
         for start in range(0, len(nodes), 512):
             found = data[start : start + 512] @ data.T
             found[np.arange(len(found)), np.arange(start, start + len(found))] = -np.inf
-            size = min(most, len(nodes) - 1)
+            size = min(most // 2, len(nodes) - 1)
             top = np.argpartition(-found, size - 1, axis=1)[:, :size] if size else np.zeros((len(found), 0), int)
             near.append(nodes[top])
             scores.append(np.take_along_axis(found, top, 1).astype(np.float32))
@@ -76,7 +77,11 @@ def first_graph(vectors: DataFrame, blocks: int, most: int) -> DataFrame:
         lengths = np.full(len(nodes), near.shape[1])
         return pa.table({"node": nodes, "near": lists(near.ravel(), lengths), "scores": lists(scores.ravel(), lengths), "fresh": lists(np.ones(near.size, bool), lengths)})
 
-    return vectors.select("node", "vector", block_of("node", blocks)).groupBy("block").applyInArrow(compare, GRAPH)
+    deals = F.explode(F.array(F.lit(0), F.lit(1))).alias("deal")
+    dealt = vectors.select("node", "vector", deals).withColumn("part", F.pmod(F.xxhash64("node", "deal"), F.lit(blocks)))
+    halves = dealt.groupBy("deal", "part").applyInArrow(compare, GRAPH)
+    both = halves.groupBy("node").agg(F.collect_list(F.struct("near", "scores", "fresh")).alias("half"))
+    return both.select("node", *[F.flatten(F.col(f"half.{c}")).alias(c) for c in ("near", "scores", "fresh")])
 
 
 def neighbour_graph(vectors: DataFrame, most: int = 50, sample: int = 20, least_change: float = 0.005) -> DataFrame:
@@ -85,7 +90,8 @@ def neighbour_graph(vectors: DataFrame, most: int = 50, sample: int = 20, least_
     many old neighbours in either direction; the rounds end when fewer than
     ``least_change`` of all entries are new."""
     blocks = vectors.count() // BLOCK_NODES + 1
-    graph, number = stored(first_graph(vectors, blocks, most)), 0
+    work, number = Workspace(vectors.sparkSession), 0
+    graph = work.stored(first_graph(vectors, blocks, most))
 
     def improve(by_node: pa.Table, needed: pa.Table) -> pa.Table:
         """Compare the pairs within each node's list: new ones with all."""
@@ -128,10 +134,11 @@ def neighbour_graph(vectors: DataFrame, most: int = 50, sample: int = 20, least_
 
     while True:
         number += 1
+        last, work = work, Workspace(vectors.sparkSession)
         entries = F.arrays_zip("near", "fresh")
         new = F.filter(entries, lambda e: e["fresh"])["near"]
         old = F.filter(entries, lambda e: ~e["fresh"])["near"]
-        picked = stored(
+        picked = work.stored(
             graph.withColumns({"new": F.slice(F.shuffle(new, number), 1, sample), "old": F.slice(F.shuffle(old, number), 1, sample)}).withColumn(
                 "worst", F.when(F.size("scores") < most, F.lit(float("-inf"))).otherwise(F.array_min("scores")).cast("float")
             )
@@ -145,7 +152,7 @@ def neighbour_graph(vectors: DataFrame, most: int = 50, sample: int = 20, least_
         edges = forward.unionByName(backward).groupBy("node").agg(
             F.collect_set(F.when(F.col("fresh"), F.col("other"))).alias("fresh"), F.collect_set(F.when(~F.col("fresh"), F.col("other"))).alias("old")
         )
-        edges = stored(edges.where(F.size("fresh") > 0).withColumn("block", block_of("node", blocks)))
+        edges = work.stored(edges.where(F.size("fresh") > 0).withColumn("block", block_of("node", blocks)))
         needed = edges.select(F.col("block").alias("for_block"), F.explode(F.array_union("fresh", "old")).alias("other")).distinct()
         known = vectors.join(picked.select("node", "worst"), "node").withColumnRenamed("node", "other")
         needed = needed.join(known, "other")
@@ -153,13 +160,24 @@ def neighbour_graph(vectors: DataFrame, most: int = 50, sample: int = 20, least_
         marked = F.transform(F.arrays_zip("near", "fresh"), lambda e: e["fresh"] & ~F.array_contains("new", e["near"]))
         left = picked.select("node", "near", "scores", marked.alias("fresh"), block_of("node", blocks))
         right = better.withColumn("block", block_of("node", blocks))
-        graph = stored(left.groupBy("block").cogroup(right.groupBy("block")).applyInArrow(merge, GRAPH))
+        graph = work.stored(left.groupBy("block").cogroup(right.groupBy("block")).applyInArrow(merge, GRAPH))
+        last.clear()
         fresh, total = graph.agg(F.sum(F.size(F.filter("fresh", lambda f: f))), F.sum(F.size("near"))).first()
         if not fresh or fresh <= least_change * total:
             return graph.select("node", "near", "scores")
 
 
-def walk(vectors: DataFrame, graph: DataFrame, queries: DataFrame, beam: int = 40, steps: int = 10) -> DataFrame:
+def equally_long(vectors: DataFrame) -> DataFrame:
+    """``vectors`` with a component that makes them all as long as the longest.
+    Without it the longest vectors would be everybody's neighbours, and the
+    graph would not connect the others."""
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    longest = vectors.agg(F.max(square)).first()[0]
+    rest = F.sqrt(F.greatest(F.lit(longest) - square, F.lit(0.0))).cast("float")
+    return vectors.select("node", F.concat(F.col("vector").cast("array<float>"), F.array(rest)).alias("vector"))
+
+
+def walk(vectors: DataFrame, graph: DataFrame, queries: DataFrame, beam: int = 80, steps: int = 10) -> DataFrame:
     """node, near and scores (in double precision): for each node of ``queries``
     the ``beam`` best nodes that a greedy search of the graph finds, itself
     included. Each round visits the neighbours of the ``steps`` best unvisited
@@ -237,7 +255,7 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, id_col: str = "vec_id"
     if nodes.isEmpty():
         return rows.sparkSession.createDataFrame([], "query long, rank int, id long, score double")
     vectors = nodes.select("node", "vector")
-    graph = neighbour_graph(vectors)
+    graph = neighbour_graph(equally_long(vectors))
     asking = stored(points.where("asks").select(F.col("id").alias("query"), "vector").join(nodes, "vector").select("query", "node"))
     found = walk(vectors, graph, asking.select("node").distinct())
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import unicodedata
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
@@ -24,6 +25,7 @@ from stakeflow.llm.common import load_tokenizer, rows_of
 
 #: The split of byte-level tokenizers: contractions, words, numbers, signs, white space.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+FIRST_UNASSIGNED = "\u0378"
 #: Documents of one block at most; their places fit 16 bits.
 BLOCK_DOCS = 1 << 16
 #: Distinct (document, pre-token) pairs that a task gathers before it passes them on.
@@ -39,7 +41,15 @@ def splitter(config: str) -> Callable[[str], list[str]]:
         raise ValueError("only byte-level tokenizers with the standard split and no normalizer can be counted by pre-token")
     if any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added):
         raise ValueError("special tokens that take in their surroundings are not supported")
-    find = regex.compile(PRE_TOKEN).findall
+    known, pattern = load_tokenizer(config).pre_tokenizer, regex.compile(PRE_TOKEN)
+
+    def find(text: str) -> list[str]:
+        # Unicode versions differ in what they call unassigned characters; the
+        # tokenizer decides.
+        if not text.isascii() and max(text) >= FIRST_UNASSIGNED and any(unicodedata.category(c) == "Cn" for c in set(text)):
+            return [text[start:end] for _, (start, end) in known.pre_tokenize_str(text)]
+        return pattern.findall(text)
+
     if not added:
         return find
     contents = sorted((t["content"] for t in added), key=len, reverse=True)
