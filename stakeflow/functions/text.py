@@ -38,10 +38,15 @@ MULTI_CHAR_FOLDS = (
     ("…", "..."),
     ("«", "<<"),
     ("»", ">>"),
+    ("°", "deg"),
+    ("€", "EUR"),
+    ("½", "1/2"),
+    ("¼", "1/4"),
+    ("¾", "3/4"),
 )
 
-# One-to-one folds that Unicode decomposition does not give: stroked letters,
-# typographic punctuation and the no-break spaces.
+# One-to-one folds beside the Latin letters: stroked letters, typographic
+# punctuation, raised digits and ordinals. Every space character is a space.
 SINGLE_CHAR_FOLDS = (
     ("Ø", "O"),
     ("ø", "o"),
@@ -67,9 +72,12 @@ SINGLE_CHAR_FOLDS = (
     ("—", "-"),
     ("¿", "?"),
     ("¡", "!"),
-    ("\u00a0", " "),
-    ("\u2007", " "),
-    ("\u202f", " "),
+    ("¹", "1"),
+    ("²", "2"),
+    ("³", "3"),
+    ("º", "o"),
+    ("ª", "a"),
+    *((chr(cp), " ") for cp in range(0x80, 0x3001) if chr(cp).isspace()),
 )
 
 # Blocks of precomposed Latin letters whose decomposition gives an ASCII base.
@@ -113,7 +121,8 @@ def _col(c: Column | str) -> Column:
 
 def ascii_fold(c: Column | str) -> Column:
     """Fold Latin text to ASCII, keeping case: accents dropped, ``ß`` to ``ss``,
-    ``Æ`` to ``AE``, ``Ø`` to ``O``, no-break space to space. Combining marks
+    ``Æ`` to ``AE``, ``Ø`` to ``O``, ``³`` to ``3``, every kind of space to a
+    space. Combining marks
     of decomposed text are deleted. Other scripts pass through."""
     out = _col(c)
     for src, dst in MULTI_CHAR_FOLDS:

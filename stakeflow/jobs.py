@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeflow import session
-from stakeflow.operators import allocation, approx, cleaning, graph, marts, quality, reports
+from stakeflow.operators import allocation, approx, balance, cleaning, graph, marts, quality, reports
 from stakeflow.plans import refresh
 from stakeflow.sources import csv as csv_source
 from stakeflow.sources import store
@@ -266,7 +266,7 @@ def investment_reserve_lag_correlation(spark: SparkSession, source_dir: str) ->
 
 def reserve_replacement_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly oil reserve replacement rate per owner class."""
-    return reports.reserve_replacement_rate(
+    return balance.reserve_replacement_rate(
         _t(spark, source_dir, RESERVES), _t(spark, source_dir, PRODUCTION), _t(spark, source_dir, STAKES)
     )
 
@@ -322,3 +322,19 @@ def production_by_company(spark: SparkSession, source_dir: str) -> DataFrame:
 def budget_execution_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
     """Allocated spend against allocated approved budget per owner class and year."""
     return marts.budget_execution_by_class(_t(spark, source_dir, INVESTMENTS), _t(spark, source_dir, STAKES))
+
+
+def block_year_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend, reserves, output and private stake per block and year."""
+    facts = [_t(spark, source_dir, t) for t in (INVESTMENTS, RESERVES, PRODUCTION, STAKES)]
+    return balance.block_year_panel(*facts)
+
+
+def production_decline_by_block(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fitted yearly decline of each block's oil output and the rate of the year ahead."""
+    return balance.production_decline_by_block(_t(spark, source_dir, PRODUCTION))
+
+
+def investment_revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each monthly refresh added to the investment mart."""
+    return balance.investment_revision_history(_t(spark, source_dir, INVESTMENTS), _t(spark, source_dir, STAKES))

@@ -63,8 +63,12 @@ def owned_blocks(stakes: DataFrame, schema: StakeSchema = STAKES) -> DataFrame:
     )
 
 
-def _owned_keys(stakes: DataFrame, schema: StakeSchema, fact_key: str) -> DataFrame:
-    return valid_stakes(stakes, schema).select(F.col(schema.key).alias(fact_key)).distinct()
+def _by_owned_block(facts: DataFrame, stakes: DataFrame, schema: StakeSchema, fact_key: str, how: str) -> DataFrame:
+    # The stake rows stay as they are: a semi or anti join needs no distinct
+    # keys, and without them adaptive execution can split a block that holds a
+    # large share of all facts.
+    keys = valid_stakes(stakes, schema).select(F.col(schema.key).alias(_KEY))
+    return facts.join(keys, facts[fact_key] == keys[_KEY], how)
 
 
 def facts_with_owners(
@@ -72,7 +76,7 @@ def facts_with_owners(
 ) -> DataFrame:
     """Fact rows whose key equals, byte for byte, a block with a valid stake.
     A semi join: each fact appears once however many holders its block has."""
-    return facts.join(_owned_keys(stakes, schema, fact_key), on=fact_key, how="left_semi")
+    return _by_owned_block(facts, stakes, schema, fact_key, "left_semi")
 
 
 def facts_without_owners(
@@ -80,7 +84,7 @@ def facts_without_owners(
 ) -> DataFrame:
     """Fact rows with no valid stake under their exact key, NULL keys included.
     An anti join (NOT EXISTS), so a NULL key is kept rather than dropped."""
-    return facts.join(_owned_keys(stakes, schema, fact_key), on=fact_key, how="left_anti")
+    return _by_owned_block(facts, stakes, schema, fact_key, "left_anti")
 
 
 def allocate_rows(

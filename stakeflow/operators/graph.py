@@ -14,6 +14,7 @@ round.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame
@@ -41,7 +42,7 @@ def private_holder_edges(stakes: DataFrame, schema: StakeSchema = STAKES) -> Dat
     )
 
 
-def connected_blocks(edges: DataFrame, work_dir: str | None = None, max_rounds: int = 200) -> DataFrame:
+def connected_blocks(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
     """(bloque, group_id) where ``group_id`` is the smallest block id, in
     binary order, of the block's connected component.
 
@@ -56,8 +57,13 @@ def connected_blocks(edges: DataFrame, work_dir: str | None = None, max_rounds:
     edges = spark.read.parquet(f"{root}/edges")
     labels = edges.select("bloque").distinct().select("bloque", F.col("bloque").alias("label"))
     previous = None
-    for round_no in range(max_rounds):
+    # Labels only ever get smaller, so the rounds end.
+    for round_no in itertools.count():
+        # Written, so that the join with it can split a company that holds a
+        # large share of all blocks.
         company_label = edges.join(labels, "bloque").groupBy("company_key").agg(F.min("label").alias("__c"))
+        company_label.write.parquet(f"{root}/companies-{round_no:04d}")
+        company_label = spark.read.parquet(f"{root}/companies-{round_no:04d}")
         via_company = edges.join(company_label, "company_key").groupBy("bloque").agg(F.min("__c").alias("__b"))
         stepped = labels.join(via_company, "bloque", "left").select(
             "bloque", F.least("label", F.coalesce("__b", "label")).alias("__l")
@@ -76,17 +82,16 @@ def connected_blocks(edges: DataFrame, work_dir: str | None = None, max_rounds:
         labels = compared.select("bloque", "label")
         if compared.where(F.col("label") != F.col("__old")).isEmpty():
             return labels.withColumnRenamed("label", "group_id")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def partner_groups(
-    stakes: DataFrame, schema: StakeSchema = STAKES, work_dir: str | None = None, max_rounds: int = 200
+    stakes: DataFrame, schema: StakeSchema = STAKES, work_dir: str | None = None
 ) -> DataFrame:
     """One row per block with a private holder: its consortium id (smallest
     block of the component), the component's block count and distinct
     company count."""
     edges = private_holder_edges(stakes, schema)
-    groups = connected_blocks(edges, work_dir, max_rounds)
+    groups = connected_blocks(edges, work_dir)
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_blocks"))
     companies = (
         edges.join(groups, "bloque")

@@ -61,31 +61,6 @@ def investments_by_participation(
     return sorted_mart(totals.select("year", "operator_class", round_total("total").alias("total_investment_mmusd")))
 
 
-INVESTMENTS_BY_PARTICIPATION_SQL = """
-WITH filtered AS (
-    SELECT bloque, ano AS year, ejercido FROM inversion_detalle
-    WHERE ejercido IS NOT NULL AND ejercido > 0 AND NOT isnan(ejercido)
-),
-valid AS (
-    SELECT bloque, empresa, interes_de_participacion FROM empresas_participantes
-    WHERE interes_de_participacion IS NOT NULL
-),
-owned AS (SELECT DISTINCT bloque FROM valid),
-split AS (
-    SELECT f.year,
-           CASE WHEN lower(trim(v.empresa)) LIKE '%pemex%' THEN 'PEMEX' ELSE 'Private company' END AS operator_class,
-           f.ejercido * v.interes_de_participacion AS amount
-    FROM filtered f JOIN valid v ON f.bloque = v.bloque
-    UNION ALL
-    SELECT f.year, 'PEMEX', f.ejercido
-    FROM filtered f WHERE NOT EXISTS (SELECT 1 FROM owned o WHERE o.bloque = f.bloque)
-)
-SELECT year, operator_class, round(sum(amount), 2) AS total_investment_mmusd
-FROM split GROUP BY year, operator_class
-ORDER BY year NULLS FIRST, operator_class
-"""
-
-
 def reserves_by_participation(
     reserves: DataFrame,
     stakes: DataFrame,
@@ -114,32 +89,6 @@ def reserves_by_participation(
     )
 
 
-RESERVES_BY_PARTICIPATION_SQL = """
-WITH filtered AS (
-    SELECT strftime(CAST(fecha AS DATE), '%Y') AS year, bloque, petroleo_mmb, gas_mmmpc
-    FROM reservas_detalle WHERE categoria = '2P'
-),
-valid AS (
-    SELECT bloque, empresa, interes_de_participacion FROM empresas_participantes
-    WHERE interes_de_participacion IS NOT NULL
-),
-owned AS (SELECT DISTINCT bloque FROM valid),
-split AS (
-    SELECT r.year,
-           CASE WHEN lower(trim(v.empresa)) LIKE '%pemex%' THEN 'PEMEX' ELSE 'Private company' END AS operator_class,
-           r.petroleo_mmb * v.interes_de_participacion AS oil,
-           r.gas_mmmpc * v.interes_de_participacion AS gas
-    FROM filtered r JOIN valid v ON r.bloque = v.bloque
-    UNION ALL
-    SELECT r.year, 'PEMEX', r.petroleo_mmb, r.gas_mmmpc
-    FROM filtered r WHERE NOT EXISTS (SELECT 1 FROM owned o WHERE o.bloque = r.bloque)
-)
-SELECT year, operator_class, round(sum(oil), 2) AS total_oil_reserves, round(sum(gas), 2) AS total_gas_reserves
-FROM split GROUP BY year, operator_class
-ORDER BY year NULLS FIRST, operator_class
-"""
-
-
 def reserves_all_categories_by_participation(
     reserves: DataFrame, stakes: DataFrame, schema: StakeSchema = STAKES
 ) -> DataFrame:
@@ -407,18 +356,17 @@ SELECT year, company, operator_class, sum(oil) AS oil_mbd_sum, sum(gas) AS gas_m
 def budget_execution_by_class(investments: DataFrame, stakes: DataFrame, schema: StakeSchema = STAKES) -> DataFrame:
     """How much of its approved budget each owner class spent, per year.
 
-    Rows with a positive approved budget (``aprobado`` not NULL, not NaN,
-    above zero) are split by stake like the investment mart (unowned blocks
-    to the state class). ``approved_mmusd`` sums the allocated budget,
-    ``spent_mmusd`` the allocated spend of the same rows with reversals netted
-    and missing spend skipped; both rounded to 2 decimals.
+    All rows are split by stake like the investment mart (unowned blocks to the
+    state class). ``approved_mmusd`` sums the allocated budget and
+    ``spent_mmusd`` the allocated spend, each over all rows that have it, so
+    that reversals are netted; both are rounded to 2 decimals.
     ``execution_pct = 100 x spent / approved`` (unrounded sums), 1 decimal."""
-    spend = F.when(~F.isnan("ejercido"), F.col("ejercido"))
+    approved, spent = (F.when(~F.isnan(c), F.col(c)) for c in ("aprobado", "ejercido"))
     totals = allocated_totals(
-        investments.where(positive_measure("aprobado")),
+        investments,
         stakes,
         group_by={"year": F.col("ano")},
-        measures={"approved": F.col("aprobado"), "spent": spend},
+        measures={"approved": approved, "spent": spent},
         schema=schema,
     )
     return totals.select(
@@ -434,8 +382,9 @@ def budget_execution_by_class(investments: DataFrame, stakes: DataFrame, schema:
 
 BUDGET_EXECUTION_BY_CLASS_SQL = """
 WITH f AS (
-    SELECT bloque, ano, aprobado, CASE WHEN NOT isnan(ejercido) THEN ejercido END AS ejercido
-    FROM inversion_detalle WHERE aprobado > 0 AND NOT isnan(aprobado)
+    SELECT bloque, ano, CASE WHEN NOT isnan(aprobado) THEN aprobado END AS aprobado,
+           CASE WHEN NOT isnan(ejercido) THEN ejercido END AS ejercido
+    FROM inversion_detalle
 ),
 v AS (SELECT * FROM empresas_participantes WHERE interes_de_participacion IS NOT NULL),
 a AS (

@@ -333,7 +333,8 @@ def blocks_without_investment(
     owned = owned_blocks(stakes, schema).select(
         F.col(schema.key).alias("bloque"), F.col("valid_stakes").alias("holders")
     )
-    invested = positive_investments(investments).select("bloque")
+    # Distinct keys: a block with very many rows then sends one per task.
+    invested = positive_investments(investments).select("bloque").distinct()
     return owned.join(invested, on="bloque", how="left_anti")
 
 

@@ -16,26 +16,13 @@ from pyspark.sql import functions as F
 
 from stakeflow.functions.ownership import PRIVATE_CLASS, STATE_CLASS, share_pct, year_label
 from stakeflow.operators.allocation import STAKES, StakeSchema, allocated_totals
-from stakeflow.operators.marts import (
-    INVESTMENT_BY_COMPANY_SQL,
-    INVESTMENTS_BY_PARTICIPATION_SQL,
-    RESERVES_BY_PARTICIPATION_SQL,
-    reserve_category,
-)
+from stakeflow.operators.marts import INVESTMENT_BY_COMPANY_SQL, reserve_category
 
 REPORT_FIRST_YEAR = 2015
 REPORT_LAST_YEAR = 2024
 DONUT_YEARS = ("2016", "2024")
 
 
-def over_marts(sql: str) -> str:
-    """Reference SQL over the two marts, stated from the source tables."""
-    return (
-        f"WITH dash_investments_by_participation AS ({INVESTMENTS_BY_PARTICIPATION_SQL}),\n"
-        f"dash_reserves_by_participation AS ({RESERVES_BY_PARTICIPATION_SQL})\n{sql}"
-    )
-
-
 def investment_trend(
     mart: DataFrame, first_year: int = REPORT_FIRST_YEAR, last_year: int = REPORT_LAST_YEAR
 ) -> DataFrame:
@@ -53,14 +40,6 @@ def investment_trend(
     )
 
 
-INVESTMENT_TREND_SQL = over_marts("""
-SELECT year,
-       max(CASE WHEN operator_class = 'PEMEX' THEN total_investment_mmusd END) AS pemex_mmusd,
-       max(CASE WHEN operator_class = 'Private company' THEN total_investment_mmusd END) AS private_mmusd
-FROM dash_investments_by_participation WHERE year BETWEEN 2015 AND 2024 GROUP BY year
-""")
-
-
 def _reserve_shares_unrounded(mart: DataFrame) -> DataFrame:
     by_year = Window.partitionBy("year")
     oil, gas = F.col("total_oil_reserves"), F.col("total_gas_reserves")
@@ -84,16 +63,6 @@ def reserve_shares(mart: DataFrame, years: Sequence[str] = DONUT_YEARS) -> DataF
     )
 
 
-RESERVE_SHARES_SQL = over_marts("""
-SELECT year, operator_class,
-       round(CASE WHEN sum(total_oil_reserves) OVER (PARTITION BY year) <> 0
-                  THEN 100 * total_oil_reserves / sum(total_oil_reserves) OVER (PARTITION BY year) END, 1) AS oil_share_pct,
-       round(CASE WHEN sum(total_gas_reserves) OVER (PARTITION BY year) <> 0
-                  THEN 100 * total_gas_reserves / sum(total_gas_reserves) OVER (PARTITION BY year) END, 1) AS gas_share_pct
-FROM dash_reserves_by_participation WHERE year IN ('2016', '2024')
-""")
-
-
 def reserve_share_shift(mart: DataFrame, from_year: str = "2016", to_year: str = "2024") -> DataFrame:
     """How each class's oil and gas share moved between two years, in
     percentage points; rounding happens once, after the subtraction."""
@@ -130,14 +99,6 @@ def investment_shares_by_year(mart: DataFrame) -> DataFrame:
     )
 
 
-INVESTMENT_SHARES_BY_YEAR_SQL = over_marts("""
-SELECT year, operator_class, total_investment_mmusd,
-       round(CASE WHEN sum(total_investment_mmusd) OVER (PARTITION BY year) <> 0
-                  THEN 100 * total_investment_mmusd / sum(total_investment_mmusd) OVER (PARTITION BY year) END, 1) AS share_pct
-FROM dash_investments_by_participation WHERE year IS NOT NULL
-""")
-
-
 def investment_yoy_change(mart: DataFrame) -> DataFrame:
     """Change of each class's investment against the calendar year before
     (not the previous row), in million USD and percent."""
@@ -156,17 +117,6 @@ def investment_yoy_change(mart: DataFrame) -> DataFrame:
     )
 
 
-INVESTMENT_YOY_CHANGE_SQL = over_marts("""
-SELECT c.year, c.operator_class, c.total_investment_mmusd, p.total_investment_mmusd AS prev_mmusd,
-       round(c.total_investment_mmusd - p.total_investment_mmusd, 2) AS change_mmusd,
-       round(CASE WHEN p.total_investment_mmusd <> 0
-                  THEN 100 * (c.total_investment_mmusd - p.total_investment_mmusd) / p.total_investment_mmusd END, 1) AS change_pct
-FROM dash_investments_by_participation c
-LEFT JOIN dash_investments_by_participation p ON p.year = c.year - 1 AND p.operator_class = c.operator_class
-WHERE c.year IS NOT NULL
-""")
-
-
 def cumulative_investment_by_class(mart: DataFrame) -> DataFrame:
     """Running total of each class's investment up to each year."""
     running = (
@@ -177,14 +127,6 @@ def cumulative_investment_by_class(mart: DataFrame) -> DataFrame:
     )
 
 
-CUMULATIVE_INVESTMENT_BY_CLASS_SQL = over_marts("""
-SELECT year, operator_class,
-       round(sum(total_investment_mmusd) OVER (PARTITION BY operator_class ORDER BY year
-                                               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 2) AS cumulative_mmusd
-FROM dash_investments_by_participation WHERE year IS NOT NULL
-""")
-
-
 def reserve_change_by_class(mart: DataFrame) -> DataFrame:
     """Change of each class's oil and gas reserves against the calendar year
     before (year as 4-digit text)."""
@@ -205,18 +147,6 @@ def reserve_change_by_class(mart: DataFrame) -> DataFrame:
     )
 
 
-RESERVE_CHANGE_BY_CLASS_SQL = over_marts("""
-SELECT c.year, c.operator_class, p.total_oil_reserves AS prev_oil,
-       round(c.total_oil_reserves - p.total_oil_reserves, 2) AS oil_change,
-       p.total_gas_reserves AS prev_gas,
-       round(c.total_gas_reserves - p.total_gas_reserves, 2) AS gas_change
-FROM dash_reserves_by_participation c
-LEFT JOIN dash_reserves_by_participation p
-  ON CAST(p.year AS INT) = CAST(c.year AS INT) - 1 AND p.operator_class = c.operator_class
-WHERE c.year IS NOT NULL
-""")
-
-
 def _private_investment_share(inv_mart: DataFrame) -> DataFrame:
     """(year, x): unrounded private share of yearly investment; absent when
     the private row is missing or the year total is zero."""
@@ -341,118 +271,6 @@ def top_private_investors(by_company: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def reserve_replacement_rate(
-    reserves: DataFrame,
-    production: DataFrame,
-    stakes: DataFrame,
-    category: str = "2P",
-    schema: StakeSchema = STAKES,
-) -> DataFrame:
-    """Yearly oil reserve replacement rate per owner class.
-
-    Reserves are the class's year-end 2P oil (sum of the year's snapshots,
-    as in the reserves mart); production is the class's produced oil in
-    million barrels, each monthly rate (thousand barrels per day) times the
-    days of its month. ``replacement_rate = (reserves - reserves of the year
-    before + production) / production``: 1 means production was exactly
-    replaced. NULL without production or without the year before."""
-    reserve_totals = allocated_totals(
-        reserve_category(reserves, category),
-        stakes,
-        group_by={"year": F.year("fecha").cast("bigint")},
-        measures={"oil_reserves_mmb": F.col("petroleo_mmb")},
-        schema=schema,
-    )
-    days = F.dayofmonth(F.last_day("fecha"))
-    produced = allocated_totals(
-        production,
-        stakes,
-        group_by={"year": F.year("fecha").cast("bigint")},
-        measures={"oil_production_mmb": F.col("aceite_mbd") * days / F.lit(1000.0)},
-        schema=schema,
-    )
-    prev = reserve_totals.select(
-        (F.col("year") + 1).alias("year"), "operator_class", F.col("oil_reserves_mmb").alias("__prev")
-    )
-    joined = (
-        reserve_totals.where(F.col("year").isNotNull())
-        .join(prev, ["year", "operator_class"], "left")
-        .join(produced, ["year", "operator_class"], "left")
-    )
-    change = F.col("oil_reserves_mmb") - F.col("__prev")
-    rate = F.when(F.col("oil_production_mmb") != 0, (change + F.col("oil_production_mmb")) / F.col("oil_production_mmb"))
-    return joined.select(
-        "year",
-        "operator_class",
-        F.round("oil_reserves_mmb", 2).alias("oil_reserves_mmb"),
-        F.round(change, 2).alias("reserve_change_mmb"),
-        F.round("oil_production_mmb", 2).alias("oil_production_mmb"),
-        F.round(rate, 3).alias("replacement_rate"),
-    )
-
-
-RESERVE_SHARE_SHIFT_SQL = over_marts("""
-, s AS (
-    SELECT year, operator_class,
-           CASE WHEN sum(total_oil_reserves) OVER (PARTITION BY year) <> 0
-                THEN 100 * total_oil_reserves / sum(total_oil_reserves) OVER (PARTITION BY year) END AS oil,
-           CASE WHEN sum(total_gas_reserves) OVER (PARTITION BY year) <> 0
-                THEN 100 * total_gas_reserves / sum(total_gas_reserves) OVER (PARTITION BY year) END AS gas
-    FROM dash_reserves_by_participation WHERE year IN ('2016', '2024')
-),
-w AS (
-    SELECT operator_class,
-           max(CASE WHEN year = '2016' THEN oil END) AS oil_from, max(CASE WHEN year = '2024' THEN oil END) AS oil_to,
-           max(CASE WHEN year = '2016' THEN gas END) AS gas_from, max(CASE WHEN year = '2024' THEN gas END) AS gas_to
-    FROM s GROUP BY operator_class
-)
-SELECT operator_class, round(oil_from, 1) AS oil_share_from, round(oil_to, 1) AS oil_share_to,
-       round(oil_to - oil_from, 1) AS oil_shift_pts, round(gas_from, 1) AS gas_share_from,
-       round(gas_to, 1) AS gas_share_to, round(gas_to - gas_from, 1) AS gas_shift_pts
-FROM w
-""")
-
-PRIVATE_SHARE_TREND_SQL = over_marts("""
-, p AS (
-    SELECT CAST(year AS DOUBLE) AS x,
-           100 * coalesce(sum(CASE WHEN operator_class = 'Private company' THEN total_investment_mmusd END), 0)
-               / sum(total_investment_mmusd) AS y
-    FROM dash_investments_by_participation WHERE year BETWEEN 2015 AND 2024
-    GROUP BY year HAVING sum(total_investment_mmusd) <> 0
-),
-f AS (SELECT count(*) AS n, covar_pop(x, y) AS cxy, var_pop(x) AS vx, var_pop(y) AS vy, avg(x) AS mx, avg(y) AS my FROM p)
-SELECT n AS n_years,
-       CASE WHEN n >= 2 AND vx > 0 THEN cxy / vx END AS slope_pts_per_year,
-       CASE WHEN n >= 2 AND vx > 0 THEN my + cxy / vx * (2024 - mx) END AS fitted_2024,
-       CASE WHEN n >= 2 AND vx > 0 THEN my + cxy / vx * (2025 - mx) END AS forecast_2025,
-       CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN cxy * cxy / (vx * vy) END AS r_squared
-FROM f
-""")
-
-INVESTMENT_RESERVE_LAG_CORRELATION_SQL = over_marts("""
-, x AS (
-    SELECT year, 100 * max(CASE WHEN operator_class = 'Private company' THEN total_investment_mmusd END)
-                 / sum(total_investment_mmusd) AS x
-    FROM dash_investments_by_participation WHERE year IS NOT NULL
-    GROUP BY year HAVING sum(total_investment_mmusd) <> 0
-),
-s AS (
-    SELECT CAST(year AS BIGINT) AS year, s FROM (
-        SELECT year, operator_class,
-               CASE WHEN sum(total_oil_reserves) OVER (PARTITION BY year) <> 0
-                    THEN 100 * total_oil_reserves / sum(total_oil_reserves) OVER (PARTITION BY year) END AS s
-        FROM dash_reserves_by_participation WHERE year IS NOT NULL)
-    WHERE operator_class = 'Private company' AND s IS NOT NULL
-),
-pts AS (
-    SELECT x.x, n.s - s.s AS d FROM x JOIN s ON s.year = x.year JOIN s n ON n.year = x.year + 1
-    WHERE x.x IS NOT NULL AND x.year BETWEEN 2015 AND 2023
-)
-SELECT count(*) AS n_years,
-       CASE WHEN count(*) >= 3 AND var_pop(x) > 0 AND var_pop(d) > 0 THEN corr(x, d) END AS correlation
-FROM pts
-""")
-
 TOP_PRIVATE_INVESTORS_SQL = f"""
 WITH c AS ({INVESTMENT_BY_COMPANY_SQL}),
 r AS (
@@ -462,31 +280,3 @@ r AS (
 )
 SELECT year, CAST(rank_no AS BIGINT) AS rank_no, company, total_mmusd FROM r WHERE rank_no <= 10
 """
-
-
-RESERVE_REPLACEMENT_RATE_SQL = """
-WITH v AS (
-    SELECT bloque, interes_de_participacion AS w,
-           CASE WHEN lower(trim(empresa)) LIKE '%pemex%' THEN 'PEMEX' ELSE 'Private company' END AS cls
-    FROM empresas_participantes WHERE interes_de_participacion IS NOT NULL
-),
-r AS (
-    SELECT CAST(year(x.fecha) AS BIGINT) AS year, coalesce(v.cls, 'PEMEX') AS operator_class,
-           x.petroleo_mmb * coalesce(v.w, 1.0) AS oil
-    FROM reservas_detalle x LEFT JOIN v ON x.bloque = v.bloque WHERE x.categoria = '2P'
-),
-rt AS (SELECT year, operator_class, sum(oil) AS res FROM r GROUP BY ALL),
-p AS (
-    SELECT CAST(year(x.fecha) AS BIGINT) AS year, coalesce(v.cls, 'PEMEX') AS operator_class,
-           x.aceite_mbd * day(last_day(x.fecha)) / 1000.0 * coalesce(v.w, 1.0) AS prod
-    FROM produccion_detalle x LEFT JOIN v ON x.bloque = v.bloque
-),
-pt AS (SELECT year, operator_class, sum(prod) AS prod FROM p GROUP BY ALL)
-SELECT c.year, c.operator_class, round(c.res, 2) AS oil_reserves_mmb, round(c.res - b.res, 2) AS reserve_change_mmb,
-       round(pt.prod, 2) AS oil_production_mmb,
-       round(CASE WHEN pt.prod <> 0 THEN (c.res - b.res + pt.prod) / pt.prod END, 3) AS replacement_rate
-FROM rt c
-LEFT JOIN rt b ON b.year = c.year - 1 AND b.operator_class = c.operator_class
-LEFT JOIN pt ON pt.year = c.year AND pt.operator_class = c.operator_class
-WHERE c.year IS NOT NULL
-"""

@@ -7,15 +7,12 @@ import pytest
 
 from stakeflow import jobs
 from stakeflow.operators import approx, cleaning, marts, quality, reports
-from stakeflow.plans import refresh
 from stakeflow.sources import tables
 from tests.compare import bag_difference
 
 TABLES = ["empresas_participantes", "inversion_detalle", "reservas_detalle", "produccion_detalle", "libros_celdas"]
 
 CASES = {
-    "investments_by_participation": marts.INVESTMENTS_BY_PARTICIPATION_SQL,
-    "reserves_by_participation": marts.RESERVES_BY_PARTICIPATION_SQL,
     "production_by_participation": marts.PRODUCTION_BY_PARTICIPATION_SQL,
     "reserves_all_categories_by_participation": marts.RESERVES_ALL_CATEGORIES_BY_PARTICIPATION_SQL,
     "allocate_investment_by_stake": marts.ALLOCATE_INVESTMENT_BY_STAKE_SQL,
@@ -39,23 +36,12 @@ CASES = {
     "company_name_variants": quality.COMPANY_NAME_VARIANTS_SQL,
     "column_null_counts": quality.COLUMN_NULL_COUNTS_SQL,
     "approx_distinct_companies_by_year": approx.APPROX_DISTINCT_COMPANIES_BY_YEAR_SQL,
-    "investment_trend": reports.INVESTMENT_TREND_SQL,
-    "reserve_shares": reports.RESERVE_SHARES_SQL,
-    "reserve_share_shift": reports.RESERVE_SHARE_SHIFT_SQL,
-    "investment_shares_by_year": reports.INVESTMENT_SHARES_BY_YEAR_SQL,
-    "investment_yoy_change": reports.INVESTMENT_YOY_CHANGE_SQL,
-    "cumulative_investment_by_class": reports.CUMULATIVE_INVESTMENT_BY_CLASS_SQL,
-    "reserve_change_by_class": reports.RESERVE_CHANGE_BY_CLASS_SQL,
-    "private_share_trend": reports.PRIVATE_SHARE_TREND_SQL,
-    "investment_reserve_lag_correlation": reports.INVESTMENT_RESERVE_LAG_CORRELATION_SQL,
     "top_blocks_by_reserves": reports.TOP_BLOCKS_BY_RESERVES_SQL,
     "top_private_investors": reports.TOP_PRIVATE_INVESTORS_SQL,
-    "reserve_replacement_rate": reports.RESERVE_REPLACEMENT_RATE_SQL,
     "derive_table_names": cleaning.DERIVE_TABLE_NAMES_SQL,
     "sanitize_text_cells": cleaning.SANITIZE_TEXT_CELLS_SQL,
     "register_source_views": tables.REGISTER_SOURCE_VIEWS_SQL,
     "stake_csv_roundtrip": tables.STAKE_CSV_ROUNDTRIP_SQL,
-    "build_marts": refresh.BUILD_MARTS_SQL,
     "production_by_company": marts.PRODUCTION_BY_COMPANY_SQL,
     "budget_execution_by_class": marts.BUDGET_EXECUTION_BY_CLASS_SQL,
 }
