@@ -18,14 +18,14 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
+def file_name(path: str) -> str:
+    """The last part of a path."""
+    return path.rstrip("/").rpartition("/")[2]
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
+def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
-    fs.mkdirs(p)
+    return bool(fs.exists(p))
 
 
 def list_names(spark: SparkSession, path: str, dirs: bool | None = None) -> list[str]:
@@ -41,6 +41,13 @@ def list_names(spark: SparkSession, path: str, dirs: bool | None = None) -> list
     return sorted(out)
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, str, int, int]]:
+    """(name, path, length, modification time in milliseconds) of the files directly under ``path``."""
+    fs, p = _fs_path(spark, path)
+    found = [s for s in fs.listStatus(p) if not s.isDirectory()]
+    return sorted((str(s.getPath().getName()), str(s.getPath()), int(s.getLen()), int(s.getModificationTime())) for s in found)
+
+
 def touch(spark: SparkSession, path: str, text: str = "") -> None:
     """Create (or replace) a small marker file."""
     fs, p = _fs_path(spark, path)
@@ -73,10 +80,18 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
-def qualify(spark: SparkSession, path: str) -> str:
-    """Fully qualified URI of ``path`` (scheme included)."""
-    fs, p = _fs_path(spark, path)
-    return str(fs.makeQualified(p).toString())
+def replace(spark: SparkSession, src: str, dst: str) -> None:
+    """Move the file ``src`` to ``dst``, taking the place of an earlier file in
+    one step."""
+    jvm, gateway = _jvm(spark), spark.sparkContext._gateway
+    _, s = _fs_path(spark, src)
+    target, d = _fs_path(spark, dst)
+    target.mkdirs(d.getParent())
+    option = jvm.org.apache.hadoop.fs.Options.Rename
+    options = gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(target.makeQualified(s), target.makeQualified(d), options)
 
 
 def delete_own(spark: SparkSession, path: str) -> None:

@@ -29,18 +29,13 @@ def new_version_name() -> str:
     return f"{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[str]:
-    """Committed version folder names under ``path``, oldest first."""
-    return [
-        name
-        for name in fs.list_names(spark, path, dirs=True)
-        if name.startswith(VERSION_PREFIX) and fs.exists(spark, f"{path}/{name}/{MARKER}")
-    ]
-
-
 def latest_version_path(spark: SparkSession, path: str) -> str | None:
-    versions = committed_versions(spark, path)
-    return f"{path}/{versions[-1]}" if versions else None
+    """The newest committed version under ``path``. Names sort by time, so the
+    search starts at the last one."""
+    for name in reversed(fs.list_names(spark, path, dirs=True)):
+        if name.startswith(VERSION_PREFIX) and fs.exists(spark, f"{path}/{name}/{MARKER}"):
+            return f"{path}/{name}"
+    return None
 
 
 def commit_version(spark: SparkSession, path: str, version: str) -> str:
@@ -111,5 +106,13 @@ def save_table_counted(df: DataFrame, warehouse: str, name: str) -> tuple[DataFr
     return stored, rows
 
 
+def name_table(spark: SparkSession, dataset: str, name: str, path: str) -> None:
+    """Give the rows at ``path`` the lasting name ``dataset.name``, which other
+    sessions of the same catalog can read. The name moves to the new rows in one
+    step; until then it stands for the old ones."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{dataset}`")
+    spark.sql(f"CREATE OR REPLACE VIEW `{dataset}`.`{name}` AS SELECT * FROM parquet.`{path}`")
+
+
 def load_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return read_table(spark, table_path(warehouse, name))

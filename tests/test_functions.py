@@ -107,3 +107,9 @@ def test_sanitize_text_columns_keeps_other_columns(spark):
 @pytest.mark.parametrize("ch", ["\t", "\n", "\r", "\x0b", "\x0c", "\x1c", "\x1f", " ", " ", "　"])
 def test_strip_removes_python_whitespace(spark, ch):
     assert evaluate(spark, [f"{ch}x{ch}"], text.strip_whitespace) == ["x"]
+
+
+def test_units_and_spaces_survive(spark):
+    labels = ["Volumen (m³)", "Gas 60 °F", "x\u2003total", "km² 1º 2ª"]
+    assert evaluate(spark, labels, text.clean_text) == ["Volumen (m3)", "Gas 60 degF", "x total", "km2 1o 2a"]
+    assert evaluate(spark, labels, text.clean_name) == ["volumen_m3", "gas_60_degf", "x_total", "km2_1o_2a"]

@@ -111,7 +111,7 @@ def test_infer_schema_widens_integers(spark, scratch):
         f.write("n,x,flag,d,code\n1,1.5,true,2024-01-31,2D\n2,2.5,false,2024-02-29,3D\n")
     schema = {f.name: f.dataType.simpleString() for f in csv_source.infer_csv_schema(spark, f"{scratch}/typed.csv").fields}
     assert schema["n"] == "bigint" and schema["x"] == "double" and schema["flag"] == "boolean"
-    assert schema["code"] in ("string", "double")
+    assert schema["code"] == "string" and schema["d"] == "date"
 
 
 def test_simple_workbook_values(spark, scratch):
@@ -139,3 +139,11 @@ def test_csv_round_trip_keeps_microseconds_and_doubles(spark, scratch):
     csv_source.write_csv(df, f"{scratch}/t.csv")
     back = csv_source.read_csv(spark, f"{scratch}/t.csv", schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_hidden_names_are_listed_and_refused(spark, scratch):
+    write(scratch, "_a.xlsx", simple_workbook(["x"], [["1"]]))
+    write(scratch, "b.xlsx", simple_workbook(["x"], [["1"]]))
+    assert sorted(r.file_name for r in workbooks.scan_files(spark, scratch).collect()) == ["_a.xlsx", "b.xlsx"]
+    with pytest.raises(ValueError, match="_a.xlsx"):
+        workbooks.read_workbook_first_sheets(spark, scratch)

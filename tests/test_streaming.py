@@ -1,8 +1,13 @@
+import os
+import time
+
 from stakeflow.operators import marts
 from stakeflow.sources import store
 from stakeflow.sources.tables import INVESTMENTS, SOURCE_SCHEMAS
 from stakeflow.streaming import marts as stream_marts
+from stakeflow.streaming import inbox as inbox_stream
 from tests import golden
+from tests.xlsx_files import simple_workbook
 
 
 def test_stream_mart_survives_restart(spark, scratch):
@@ -22,3 +27,30 @@ def test_stream_mart_survives_restart(spark, scratch):
     got = [tuple(r) for r in store.read_table(spark, mart).orderBy("year", "operator_class").collect()]
     batch = [tuple(r) for r in marts.investments_by_participation(facts, stakes).collect()]
     assert got == batch == golden.EXPECTED_INVESTMENT_MART
+
+
+def test_old_files_count_after_a_restart(spark, scratch):
+    """A copy may keep the date of its original."""
+    stakes = spark.createDataFrame(golden.STAKES, golden.STAKES_SCHEMA)
+    landing, args = f"{scratch}/landing", (f"{scratch}/mart", f"{scratch}/ckpt")
+    for number, (amount, days) in enumerate([(1.0, 0), (10.0, 30), (100.0, 3000)]):
+        row = [("B1", 2020, None, None, amount, None, None)]
+        spark.createDataFrame(row, SOURCE_SCHEMAS[INVESTMENTS]).coalesce(1).write.mode("append").parquet(landing)
+        for name in os.listdir(landing):
+            if name.startswith("part-") and os.path.getmtime(f"{landing}/{name}") > time.time() - 600 and number:
+                os.utime(f"{landing}/{name}", (time.time() - 86400 * days,) * 2)
+        stream_marts.run_to_end(stream_marts.investment_mart_stream(spark, landing, stakes, *args))
+    assert store.read_table(spark, args[0]).first().total_investment_mmusd == 111.0
+
+
+def test_inbox_keeps_the_first_file_of_a_name(spark, scratch):
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    args = (spark, inbox, f"{scratch}/lake", f"{scratch}/wh", f"{scratch}/ckpt", f"{scratch}/work")
+    for name, rows in (("Gas 1.xlsx", [[1.0]]), ("Gas_1.xlsx", [[2.0], [3.0]]), ("Oil.xlsx", [[4.0]])):
+        with open(f"{inbox}/{name}", "wb") as file:
+            file.write(simple_workbook(["Valor"], rows))
+        stream_marts.run_to_end(inbox_stream.workbook_inbox_stream(*args))
+    assert {(r.table_name, r.file_name, r.row_count) for r in inbox_stream.load_registry(spark, f"{scratch}/wh").collect()} == {("gas_1", "Gas 1.xlsx", 1), ("oil", "Oil.xlsx", 1)}
+    assert [(r.file_name, r.taken_by) for r in inbox_stream.load_refused(spark, f"{scratch}/wh").collect()] == [("Gas_1.xlsx", "Gas 1.xlsx")]
+    assert [r.valor for r in store.load_table(spark, f"{scratch}/wh", "gas_1").collect()] == [1.0]
