@@ -9,15 +9,18 @@ result equals the encoding of the whole text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from stakeflow.llm.common import load_tokenizer, rows_of, stored
 from stakeflow.llm.repeats import FILTER_BITS, contains, repeated_items
@@ -28,10 +31,12 @@ CUT_BITS = 9
 LEAST_CHUNK = 128
 FACTOR = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
-#: Words whose ids a task remembers.
-CACHED_WORDS = 400_000
-#: Token ids in one batch of results.
-BATCH_IDS = 2_000_000
+#: Words, and parts of words, whose ids a task remembers.
+CACHED = 120_000
+#: The first character after the Latin letters that have no combining marks.
+BEYOND_LATIN = "\u0250"
+#: Size of a batch of results.
+BATCH_BYTES = 4 << 20
 
 
 def chunks(raw: bytes) -> list[bytes]:
@@ -64,25 +69,61 @@ def edges(chunk: bytes) -> tuple[bytes, bytes, bytes | None]:
     return head, rest[: len(rest) - len(tail)], tail
 
 
+def latin_splitter(config: str) -> Callable[[str], list[str]] | None:
+    """Function that turns a Latin word into the pre-tokens that the model gets,
+    for tokenizers that put words in lower case and cut them by a pattern. The
+    tokenizer does the same, with much more bookkeeping. None for others."""
+    parts = json.loads(config)
+    steps = [s["type"] for s in (parts["normalizer"] or {}).get("normalizers", [])]
+    cuts = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if steps != ["NFC", "Replace", "Lowercase"] or [c["type"] for c in cuts] != ["Split", "ByteLevel"]:
+        return None
+    if not cuts[0]["invert"] or cuts[0]["behavior"] != "Removed" or cuts[1]["use_regex"] or cuts[1]["add_prefix_space"]:
+        return None
+    find = regex.compile(cuts[0]["pattern"]["Regex"]).findall
+    as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    letters = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0x21, ord(BEYOND_LATIN))}
+    return lambda word: find(word.lower()) if word.isascii() else [p.translate(letters) for p in find(word.lower())]
+
+
+class Remembered(dict):
+    """Results of ``make`` by argument; the first ``CACHED`` ones are kept. The
+    frequent words of a corpus are among its first ones."""
+
+    def __init__(self, make: Callable) -> None:
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, key):
+        found = self.make(key)
+        if len(self) < CACHED:
+            self[key] = found
+        return found
+
+
 class WordEncoder:
     """Encodes text word by word. White space never joins two words into one
     token, so the ids of a text are those of its words in a row."""
 
     def __init__(self, config: str) -> None:
         self.tokenizer = load_tokenizer(config)
-        self.known: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
+        self.special = [t["content"] for t in json.loads(config)["added_tokens"]]
+        self.latin = latin_splitter(config)
+        self.words, self.pieces = Remembered(self.word_ids), Remembered(self.piece_ids)
+
+    def piece_ids(self, piece: str) -> bytes:
+        return array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
+
+    def word_ids(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self.latin and (text.isascii() or max(text + text.lower()) < BEYOND_LATIN) and not any(s in text for s in self.special):
+            return b"".join(map(self.pieces.__getitem__, self.latin(text)))
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: bytes) -> bytes:
-        """Token ids as little-endian 32-bit integers."""
-        words = text.split()
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        if new:
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known.clear()
-                new = list(dict.fromkeys(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
-        return b"".join(map(self.known.__getitem__, words))
+        """Token ids as 32-bit integers."""
+        return b"".join(map(self.words.__getitem__, text.split()))
 
 
 def check_word_based(tokenizer: Tokenizer) -> None:
@@ -95,16 +136,15 @@ def check_word_based(tokenizer: Tokenizer) -> None:
 
 
 def results(ids: list, encoded: list[bytes], id_type: pa.DataType) -> pa.RecordBatch:
-    offsets = np.concatenate([[0], np.cumsum([len(e) // 4 for e in encoded], dtype=np.int64)]).astype(np.int32)
-    tokens = pa.array(np.frombuffer(b"".join(encoded), "<i4"))
-    return pa.RecordBatch.from_arrays([pa.array(ids, id_type), pa.ListArray.from_arrays(pa.array(offsets), tokens)], ["id", "ids"])
+    return pa.record_batch([pa.array(ids, id_type), pa.array(encoded, pa.binary())], ["id", "ids"])
 
 
 def encode_documents(
     docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", filter_bits: int = FILTER_BITS
 ) -> DataFrame:
-    """id and ids (array of token ids, without added special tokens) of every
-    document, equal to encoding its whole text with ``tokenizer_file``.
+    """id and ids of every document: the token ids of its whole text as
+    ``tokenizer_file`` gives them, without added special tokens, packed as
+    little-endian unsigned 32-bit integers.
 
     Null and empty texts have no tokens. Each row is encoded on its own, so
     repeated rows come back repeated and null ids stay. The tokenizer must treat
@@ -143,8 +183,8 @@ def encode_documents(
                     continue
                 ids.append(doc)
                 encoded.append(encoder.encode(raw))
-                size += len(encoded[-1]) // 4
-                if size > BATCH_IDS:
+                size += len(encoded[-1])
+                if size > BATCH_BYTES:
                     yield results(ids, encoded, batch.schema[0].type)
                     ids, encoded, size = [], [], 0
             yield results(ids, encoded, batch.schema[0].type)
@@ -199,8 +239,8 @@ def encode_documents(
                         out.append(encoder.encode(b"".join(word)))
                         ids.append(doc)
                         encoded.append(b"".join(out))
-                        size += len(encoded[-1]) // 4
-                        if size > BATCH_IDS:
+                        size += len(encoded[-1])
+                        if size > BATCH_BYTES:
                             yield results(ids, encoded, batch.schema[2].type)
                             ids, encoded, size = [], [], 0
                     row, doc, out, word = at, this, [], []
@@ -223,7 +263,7 @@ def encode_documents(
     reused = repeated.select("row", "part", "id", "key").join(encoded, "key").select("row", "part", "id", nothing.alias("own"), "head", "body", "tail")
     rest = parts.where("key is null").select("row", "part", "id", F.col("chunk").alias("own"), *[nothing.alias(c) for c in ("head", "body", "tail")])
     dealt = rest.unionByName(reused).repartition("row").sortWithinPartitions("row", "part")
-    schema = f"id {id_type}, ids array<int>"
+    schema = f"id {id_type}, ids binary"
     return pairs.mapInArrow(encode_unshared, schema).unionByName(dealt.mapInArrow(join_chunks, schema))
 
 
@@ -237,11 +277,13 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         tokenizer = load_tokenizer(config)
         pieces = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
         for batch in batches:
-            lists = (ids or [] for (ids,) in rows_of(batch.select([1]), 64))
-            if tokenizer.decoder is None:  # the pieces with a space between them
-                texts = [" ".join(map(pieces.__getitem__, ids)) for ids in lists]
-            else:
-                texts = [tokenizer.decode(ids, skip_special_tokens=False) for ids in lists]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["id", "ids", "text"])
-
-    return encoded.select("id", "ids").mapInArrow(decode, f"id {encoded.schema['id'].dataType.simpleString()}, ids array<int>, text string")
+            for start in range(0, batch.num_rows, 512):
+                part = batch.slice(start, 512)
+                lists = [array("I", ids or b"") for ids in part.column(1).to_pylist()]
+                if tokenizer.decoder is None:  # the pieces with a space between them
+                    texts = [" ".join(map(pieces.__getitem__, ids)) for ids in lists]
+                else:
+                    texts = [tokenizer.decode(ids.tolist(), skip_special_tokens=False) for ids in lists]
+                yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], ["id", "ids", "text"])
+
+    return encoded.select("id", "ids").mapInArrow(decode, f"id {encoded.schema['id'].dataType.simpleString()}, ids binary, text string")
