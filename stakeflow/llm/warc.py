@@ -115,11 +115,11 @@ def write_archive(
 
     @F.pandas_udf("int")
     def shard(page: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(starts, page.fillna(np.iinfo(np.int64).max).to_numpy(np.int64), "right"))
+        return pd.Series(np.searchsorted(starts, page.to_numpy(), "right"))
 
     # A note about a revisit travels ahead of the page that it is about.
     notes = revisits.select("page", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"), "digest", "first")
-    rows = notes.unionByName(pages, allowMissingColumns=True).withColumn("shard", shard("page"))
+    rows = notes.unionByName(pages, allowMissingColumns=True).withColumn("shard", shard(F.coalesce("page", F.lit(2**63 - 1))))
     dealt = rows.repartition("shard").sortWithinPartitions("shard", F.col("page").asc_nulls_last(), F.col("digest").asc_nulls_last(), "payload", "url")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,9 +172,15 @@ def members(data: bytes) -> Iterator[bytes]:
         if view[at] == 0:
             at += 1
             continue
-        unpacker = zlib.decompressobj(31)
-        yield unpacker.decompress(view[at:])
-        at = len(view) - len(unpacker.unused_data)
+        unpacker, parts = zlib.decompressobj(31), []
+        while not unpacker.eof:
+            if at == len(view):
+                raise EOFError("the last record is cut off")
+            # In small steps, as what follows the member is copied.
+            parts.append(unpacker.decompress(view[at : at + 16_384]))
+            at = min(at + 16_384, len(view))
+        at -= len(unpacker.unused_data)
+        yield b"".join(parts)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
