@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stakeflow import session
 from stakeflow.operators import allocation, approx, balance, cleaning, graph, marts, quality, reports
 from stakeflow.plans import refresh
+from stakeflow.plans.sharing import build_named_marts, describe_named_tables, load_named_tables, publish_tables
 from stakeflow.sources import csv as csv_source
 from stakeflow.sources import store
 from stakeflow.sources.tables import (
@@ -338,3 +339,14 @@ def production_decline_by_block(spark: SparkSession, source_dir: str) -> DataFra
 def investment_revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each monthly refresh added to the investment mart."""
     return balance.investment_revision_history(_t(spark, source_dir, INVESTMENTS), _t(spark, source_dir, STAKES))
+
+
+def share_tables_by_name(spark: SparkSession, source_dir: str, dataset: str = "hydrocarbons") -> DataFrame:
+    """Publish the source tables, load them under lasting names, and let another
+    session build both marts from the names."""
+    prefix = session.shared_dir(spark, "lake", dataset)
+    publish_tables(scan_source_tables(spark, source_dir, SOURCE_TABLES), prefix)
+    load_named_tables(spark, prefix, warehouse(spark), dataset)
+    other = spark.newSession()
+    build_named_marts(other, warehouse(spark), dataset)
+    return describe_named_tables(other, dataset)
