@@ -10,8 +10,8 @@ fragments. Each document's n-gram set falls into one segment for each fragment.
    for each pair.
 
 Large groups of near copies would give a square of pairs. So texts are first
-compared with one typical text of each n-gram; pairs within a group that is
-linked already need no comparison. What is left is compared in full.
+compared with the most popular text under each n-gram; pairs within a group that
+is linked already need no comparison. What is left is compared in full.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakeflow.llm.common import rows_of, stored
+from stakeflow.llm.common import Workspace, rows_of, stored
 from stakeflow.llm.groups import linked_groups
 from stakeflow.llm.shingles import WIDTH, mixed, shingle_sets
 
@@ -65,8 +65,8 @@ def unpacked(data: bytes) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
-def shared_segments(docs: DataFrame, width: int, fragments: int) -> DataFrame:
-    """class and grams: for each fragment the n-grams of a text that another text has too."""
+def shared_grams(docs: DataFrame, width: int, fragments: int) -> DataFrame:
+    """class and gram: the n-grams of every text that another text has too."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,11 +122,9 @@ def shared_segments(docs: DataFrame, width: int, fragments: int) -> DataFrame:
             send = (other | seen)[run] & fresh & ~was_repeated
             known, first, repeated = gram[start], owner[start], other | seen
             owners, grams, held = [], [], 0
-            by = np.lexsort((gram[send], owner[send]))
-            sent, of = gram[send][by] | np.uint64(current << 40), owner[send][by]
-            classes, counts = np.unique(of, return_counts=True)
-            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(classes), pa.ListArray.from_arrays(pa.array(offsets), pa.array(sent.view(np.int64)))], ["class", "grams"])
+            by = np.argsort(owner[send], kind="stable")
+            sent = (gram[send][by] | np.uint64(current << 40)).view(np.int64)
+            yield from pa.table({"class": owner[send][by], "gram": sent}).to_batches(max_chunksize=500_000)
 
         for batch in batches:
             for fragment, classes, lengths, data in rows_of(batch):
@@ -143,27 +141,37 @@ def shared_segments(docs: DataFrame, width: int, fragments: int) -> DataFrame:
             yield from flush()
 
     segments = docs.select("text").mapInArrow(cut, "fragment int, classes binary, lengths binary, grams binary")
-    return segments.repartition("fragment").sortWithinPartitions("fragment").mapInArrow(share, "class long, grams array<long>")
+    return segments.repartition("fragment").sortWithinPartitions("fragment").mapInArrow(share, "class long, gram long")
 
 
-def rare_entries(segments: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """gram, class, size and typical for the rarest n-grams of each text.
+def rare_entries(parts: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The rarest n-grams of each text: gram, class, size, place (of the n-gram in
+    the text's order, from 1) and popular (how many texts have an n-gram of this
+    text, on average).
 
     Two linked texts share one of the first ``size - least overlap + 1`` n-grams
     of any common order. N-grams of one text only come first and need no entry.
     """
-    entries = segments.select("class", F.explode("grams").alias("gram"))
+    entries = parts.select("class", F.explode("grams").alias("gram"))
     counts = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     ranked = (
         entries.join(counts, "gram")
         .groupBy("class")
-        .agg(F.sort_array(F.collect_list(F.struct("texts", "gram"))).alias("order"))
+        .agg(F.sort_array(F.collect_list(F.struct("texts", "gram"))).alias("order"), F.sum("texts").alias("held"))
         .join(sizes, "class")
     )
-    spare = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - (F.col("size") - F.size("order"))
-    return ranked.where(spare > 0).select(
-        "class", "size", (F.size("order") / F.col("size")).alias("typical"), F.explode(F.slice("order", 1, spare.cast("int"))["gram"]).alias("gram")
-    )
+    single = F.col("size") - F.size("order")
+    spare = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - single
+    first = F.posexplode(F.slice("order", 1, spare.cast("int"))["gram"]).alias("after", "gram")
+    rare = ranked.where(spare > 0).select("class", "size", single.alias("single"), ((F.col("held") + single) / F.col("size")).alias("popular"), first)
+    return rare.select("gram", "class", "size", (F.col("single") + F.col("after") + 1).alias("place"), "popular")
+
+
+def may_link(percent: int) -> Column:
+    """Whether two texts (size_a, place_a, size_b, place_b) can still link if the
+    n-gram at these places is the first that they share."""
+    least = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
+    return 1 + F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) >= least
 
 
 def links_among(pairs: DataFrame, parts: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
@@ -195,43 +203,44 @@ def similar_groups(
     measured = stored(n_gram_sets(texts, width))
     sizes = measured.where("size > 0").select("class", "size").distinct()
     total = sizes.agg(F.sum("size")).first()[0] or 0
-    segments = stored(shared_segments(texts, width, total // FRAGMENT + 1))
+    work = Workspace(docs.sparkSession)
+    entries = work.stored(shared_grams(texts, width, total // FRAGMENT + 1))
     candidates = (
-        segments.groupBy("class").agg(F.sum(F.size("grams")).alias("common")).join(sizes, "class").where(100 * F.col("common") >= percent * F.col("size"))
+        entries.groupBy("class").agg(F.count(F.lit(1)).alias("common")).join(sizes, "class").where(100 * F.col("common") >= percent * F.col("size"))
     )
-    sizes = stored(candidates.select("class", "size"))
-    segments = segments.join(sizes.select("class"), "class")
+    sizes = work.stored(candidates.select("class", "size"))
+    entries = entries.join(sizes.select("class"), "class")
     part = F.pmod(F.xxhash64("gram"), F.lit(PARTS)).alias("part")
-    parts = stored(segments.select("class", F.explode("grams").alias("gram")).groupBy("class", part).agg(F.collect_list("gram").alias("grams")))
-    entries = stored(rare_entries(parts, sizes, percent))
+    parts = work.stored(entries.groupBy("class", part).agg(F.collect_list("gram").alias("grams")))
+    rare = work.stored(rare_entries(parts, sizes, percent))
 
     roots = links = None
     compared_all = False
     while not compared_all:
         if roots is None:
-            member = entries.withColumn("root", F.col("class"))
+            member = rare.withColumn("root", F.col("class"))
         else:
             known = roots.select(F.col("item").alias("class"), "root")
-            member = entries.join(known, "class", "left").withColumn("root", F.coalesce("root", "class"))
-        member = stored(member)
+            member = rare.join(known, "class", "left").withColumn("root", F.coalesce("root", "class"))
+        member = work.stored(member)
         # Pairs still to compare: those of different groups under the same n-gram.
-        within = member.groupBy("gram", "root").agg(F.max(F.struct("typical", "class", "size", "root")).alias("best"))
+        within = member.groupBy("gram", "root").agg(F.max(F.struct("popular", "class", "size", "place", "root")).alias("best"))
         lists = within.groupBy("gram").agg(F.count(F.lit(1)).alias("groups"), F.max("best").alias("best")).where("groups > 1")
         if lists.isEmpty():
             break
         compared_all = links is not None
-        one = member.select("gram", F.col("class").alias("a"), F.col("size").alias("size_a"), F.col("root").alias("root_a"))
+        one = member.select("gram", *[F.col(c).alias(f"{c}_a") for c in ("class", "size", "place", "root")])
         if compared_all:
-            two = member.join(lists.select("gram"), "gram").select("gram", F.col("class").alias("b"), F.col("size").alias("size_b"), F.col("root").alias("root_b"))
-            both = one.join(two, "gram").where("root_a < root_b")
+            two = member.join(lists.select("gram"), "gram").select("gram", *[F.col(c).alias(f"{c}_b") for c in ("class", "size", "place", "root")])
+            both = one.join(two, "gram").where((F.col("root_a") < F.col("root_b")) & may_link(percent))
         else:
-            best = lists.select("gram", F.col("best.class").alias("b"), F.col("best.size").alias("size_b"), F.col("best.root").alias("root_b"))
-            both = one.join(best, "gram").where("root_a != root_b")
-        near = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-        pairs = both.where(near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        new = stored(links_among(pairs, parts, sizes, percent))
+            two = lists.select("gram", *[F.col(f"best.{c}").alias(f"{c}_b") for c in ("class", "size", "place", "root")])
+            both = one.join(two, "gram").where((F.col("root_a") != F.col("root_b")) & may_link(percent))
+        pairs = both.select(F.least("class_a", "class_b").alias("a"), F.greatest("class_a", "class_b").alias("b")).distinct()
+        new = work.stored(links_among(pairs, parts, sizes, percent))
         links = new if links is None else links.unionByName(new)
         roots = linked_groups(links)
+    work.clear()
 
     if roots is None:
         grouped = measured.withColumn("root", F.col("class"))
