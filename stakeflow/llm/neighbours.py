@@ -97,6 +97,7 @@ def neighbour_graph(vectors: DataFrame, most: int = 50, sample: int = 20, least_
         """Compare the pairs within each node's list: new ones with all."""
         others, data, worst = needed["other"].to_numpy(), matrix(needed["vector"]), needed["worst"].to_numpy()
         order = np.argsort(others)
+        home = needed["home"].to_numpy()[order]
         others, data, worst = others[order], np.vstack([data[order], np.zeros((1, data.shape[1]), data.dtype)]), np.append(worst[order], np.inf)
         padded = []
         for name in ("fresh", "old"):
@@ -117,18 +118,24 @@ def neighbour_graph(vectors: DataFrame, most: int = 50, sample: int = 20, least_
             if len(found) >= 16:
                 found = [best(*map(np.concatenate, zip(*found, strict=True)), most)]
         owner, other, score = best(*map(np.concatenate, zip(*found, strict=True)), most)
-        owners, lengths = np.unique(owner, return_counts=True)
-        return pa.table({"node": others[owners], "near": lists(others[other], lengths), "scores": lists(score.astype(np.float32), lengths)})
+        # One row for each block that the improved nodes belong to.
+        by_home = np.argsort(home[owner], kind="stable")
+        owner, other, score = owner[by_home], other[by_home], score[by_home]
+        homes, lengths = np.unique(home[owner], return_counts=True)
+        return pa.table({"home": homes, "nodes": lists(others[owner], lengths), "near": lists(others[other], lengths), "scores": lists(score.astype(np.float32), lengths)})
 
     def merge(old: pa.Table, new: pa.Table) -> pa.Table:
         """Old lists with the better entries; those that stay keep their mark."""
         nodes = np.sort(old["node"].to_numpy())
-        parts = []
-        for table, isfresh in ((old, None), (new, True)):
-            near, row = flat(table["near"])
-            fresh = flat(table["fresh"])[0] if isfresh is None else np.ones(len(near), bool)
-            parts.append((np.searchsorted(nodes, table["node"].to_numpy())[row], near, flat(table["scores"])[0], fresh))
-        owner, near, score, fresh = best(*map(np.concatenate, list(zip(*parts, strict=True))[:3]), most, np.concatenate([p[3] for p in parts]))
+        near, row = flat(old["near"])
+        better = flat(new["near"])[0]
+        owner, near, score, fresh = best(
+            np.searchsorted(nodes, np.concatenate([old["node"].to_numpy()[row], flat(new["nodes"])[0]])),
+            np.concatenate([near, better]),
+            np.concatenate([flat(old["scores"])[0], flat(new["scores"])[0]]),
+            most,
+            np.concatenate([flat(old["fresh"])[0], np.ones(len(better), bool)]),
+        )
         lengths = np.bincount(owner, minlength=len(nodes))
         return pa.table({"node": nodes, "near": lists(near, lengths), "scores": lists(score, lengths), "fresh": lists(fresh, lengths)})
 
@@ -155,12 +162,11 @@ def neighbour_graph(vectors: DataFrame, most: int = 50, sample: int = 20, least_
         edges = work.stored(edges.where(F.size("fresh") > 0).withColumn("block", block_of("node", blocks)))
         needed = edges.select(F.col("block").alias("for_block"), F.explode(F.array_union("fresh", "old")).alias("other")).distinct()
         known = vectors.join(picked.select("node", "worst"), "node").withColumnRenamed("node", "other")
-        needed = needed.join(known, "other")
-        better = edges.groupBy("block").cogroup(needed.groupBy("for_block")).applyInArrow(improve, "node long, near array<long>, scores array<float>")
+        needed = needed.join(known, "other").withColumn("home", block_of("other", blocks))
+        better = edges.groupBy("block").cogroup(needed.groupBy("for_block")).applyInArrow(improve, "home long, nodes array<long>, near array<long>, scores array<float>")
         marked = F.transform(F.arrays_zip("near", "fresh"), lambda e: e["fresh"] & ~F.array_contains("new", e["near"]))
         left = picked.select("node", "near", "scores", marked.alias("fresh"), block_of("node", blocks))
-        right = better.withColumn("block", block_of("node", blocks))
-        graph = work.stored(left.groupBy("block").cogroup(right.groupBy("block")).applyInArrow(merge, GRAPH))
+        graph = work.stored(left.groupBy("block").cogroup(better.groupBy("home")).applyInArrow(merge, GRAPH))
         last.clear()
         fresh, total = graph.agg(F.sum(F.size(F.filter("fresh", lambda f: f))), F.sum(F.size("near"))).first()
         if not fresh or fresh <= least_change * total:
