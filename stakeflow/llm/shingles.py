@@ -28,18 +28,32 @@ def word_hashes(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word of UTF-8 text with A-Z in lower case, and where each word starts."""
     data = np.frombuffer(raw, np.uint8)
     hashes, starts, begin = [], [], 0
+    opened, length = np.zeros(1, np.uint64), 0  # sum and bytes so far of a word that goes on in the next span
     while begin < len(data):
         end = min(begin + SPAN, len(data))
+        inside = False
         if end < len(data):  # end the span behind white space
             gaps = np.flatnonzero(SPACE[data[begin:end]])
-            end = begin + gaps[-1] + 1 if len(gaps) else end
+            inside = not len(gaps)
+            end = end if inside else begin + gaps[-1] + 1
         part = data[begin:end]
         word = np.concatenate([[False], ~SPACE[part], [False]])
         turns = np.flatnonzero(word[1:] != word[:-1])
+        if length and SPACE[part[0]]:  # nothing is left of the opened word
+            turns = np.concatenate([[0, 0], turns])
         first, behind = turns[::2], turns[1::2]
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[LOWER[part]] * POWERS[: len(part)], dtype=np.uint64)])
-        hashes.append(mixed((sums[behind] - sums[first]) * INVERSES[first] + (behind - first).astype(np.uint64)))
-        starts.append(first + begin)
+        values, sizes, places = (sums[behind] - sums[first]) * INVERSES[first], behind - first, first + begin
+        if length:
+            values[:1] = opened + values[:1] * np.uint64(pow(BASE, length, 1 << 64))
+            sizes[0] += length
+            places[0] -= length
+        if inside:
+            opened, length = values, int(sizes[0])
+        else:
+            hashes.append(mixed(values + sizes.astype(np.uint64)))
+            starts.append(places)
+            length = 0
         begin = end
     return (np.concatenate(hashes), np.concatenate(starts)) if hashes else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 

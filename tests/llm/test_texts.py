@@ -163,6 +163,15 @@ def test_shingles_across_spans(monkeypatch):
     assert all(np.array_equal(a, b) for a, b in zip(whole, parts)) and np.array_equal(whole[0], whole[3])
 
 
+def test_words_longer_than_a_span(monkeypatch):
+    texts = [f"one two three four {'Ab1' * 90}", f"{'x' * 200} b c d e", "y" * 250, f"a {'z' * 99} {'z' * 100} {'z' * 101}\n{'z' * 300} a b", "é" * 333]
+    whole = shingles.shingle_sets(texts)
+    assert [len(s) for s in whole] == [len(grams(t)) for t in texts] == [1, 1, 1, 3, 1]
+    for span in (1, 7, 50, 100):
+        monkeypatch.setattr(shingles, "SPAN", span)
+        assert all(np.array_equal(a, b) for a, b in zip(whole, shingles.shingle_sets(texts), strict=True))
+
+
 def test_source_mix(spark, no_docs):
     rng = random.Random(9)
     rows = [(i, "w " * rng.randrange(1, 60), "en", rng.choice(["a", "a", "a", "b", "c", None]), 0) for i in range(3000)] + [(3000, None, "en", "d", 0)]
