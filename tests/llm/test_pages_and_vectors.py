@@ -5,6 +5,7 @@ import hashlib
 import json
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -87,6 +88,29 @@ def test_licences(spark):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_licences_of_near_neighbours(spark):
+    """Invented notices on long lines and across lines, and full texts with an invented owner."""
+    gnu = "is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n# the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version."
+    notices = [
+        ("CC-BY-4.0", "Licensed under CC BY 4.0"), ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"), ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+        ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"), ("LGPL-3.0", "Distributed under the GNU Lesser General Public License v3.0"),
+        ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0"), ("BSD-3-Clause", "Released under the BSD License"), ("MIT", "SPDX-License-Identifier: MIT"),
+        ("MIT", "Copyright (c) 2020 Jane Doe. Licensed under the MIT license. See LICENSE in the project root for license information."),
+        ("Apache-2.0", "This file is part of the data tools and is licensed under the Apache License, Version 2.0, see the LICENSE file in the root directory for details."),
+        ("GPL-2.0", "# This program " + gnu.format("General Public License", 2)), ("LGPL-2.1", "# This library " + gnu.format("Lesser General Public License", 2.1)),
+        ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose\nwith or without fee is hereby granted"),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."), (None, "The public was free to use the general version of the software in 2 places."),
+    ]
+    texts = Path(licences.__file__).with_name("licence_texts").glob("*.txt")
+    notices += [(file.stem, f"Copyright (c) 2020 Jane Doe\n\n{file.read_text()}") for file in texts]
+    files = spark.createDataFrame([(i, f"{i}/x", text) for i, (_, text) in enumerate(notices)], "id long, path string, text string")
+    got = {r.id: r.licence for r in licences.scan_licences(files).collect()}
+    assert [(got[i], text[:90]) for i, (_, text) in enumerate(notices)] == [(licence, text[:90]) for licence, text in notices]
+    own = spark.createDataFrame([("House-1", "Use within the house only")], "licence string, text string")
+    house = spark.createDataFrame([(1, "x", "Rules:\nuse within\nthe house only, please"), (2, "y", "MIT License")], "id long, path string, text string")
+    assert {r.id: r.licence for r in licences.scan_licences(house, templates=own).collect()} == {1: "House-1", 2: None}
+
+
 def exact(vectors, most=20):
     ids = np.array(sorted(vectors))
     data = np.array([vectors[i] for i in ids], float)
