@@ -4,8 +4,9 @@ context gives away.
 Values that the fixed patterns find are seeds. The words around them are lexical
 patterns; these also stand around other identifier-like tokens. Patterns and
 values form a graph: a pattern is as sure as the values that it surrounds, a
-value as sure as the best pattern around it. After some rounds the surest
-patterns mark tokens that no fixed pattern knows.
+value as sure as the best pattern around it. After some rounds the texts are
+searched for all tokens, whatever their form, that stand in the surest patterns;
+patterns that stay sure with these mark them.
 """
 
 from __future__ import annotations
@@ -28,10 +29,12 @@ EMAIL = regex.compile(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-
 IP = regex.compile(r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: What makes a token look like an identifier, and the longest one considered.
+#: What makes a token look like an identifier while patterns are learned, and the longest one considered then.
 IDENTIFIER = re.compile(r"[0-9]{4}|@")
 LONGEST = 64
 TRIMMED = ".,;:!?()[]{}<>\"'|"
+TOKEN = re.compile(f"[^{SPACES}]+")
+ZEROS = str.maketrans("123456789", "0" * 9)
 
 
 def passes_luhn(digits: str) -> bool:
@@ -81,12 +84,27 @@ def contexts(text: str, start: int, end: int) -> list[str]:
     return found + ([f"{before[-1]} _ {after[0]}"] if before and after else [])
 
 
+def tokens_in_patterns(text: str, spans: list[tuple[int, int]], patterns: set[str], lasts: set[str]) -> Iterator[tuple[int, int, str]]:
+    """(start, end, pattern) of all tokens that touch no span and stand in one of
+    ``patterns``; ``lasts`` are the words right before the place of the token."""
+    last = ""
+    for match in TOKEN.finditer(text):
+        token = match[0]
+        # Marks cut off the token's beginning, and the end of a very long word, are words before it too.
+        if last in lasts or token[0] in TRIMMED or len(last) >= 40:
+            start = match.start() + len(token) - len(token.lstrip(TRIMMED))
+            end = match.end() - len(token) + len(token.rstrip(TRIMMED))
+            if start < end and not any(a < end and start < b for a, b in spans):
+                yield from ((start, end, p) for p in contexts(text, start, end) if p in patterns)
+        last = (token.lower().translate(ZEROS).split() or [last])[-1]
+
+
 SPAN = "struct<kind:string,start:int,end:int>"
 MENTION = "struct<kind:string,start:int,end:int,value:string,patterns:array<string>>"
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """row, id, spans (of the fixed patterns) and mentions (these spans and other
+    """row, id, text, spans (of the fixed patterns) and mentions (these spans and other
     identifier-like tokens, with their patterns) of every text."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,13 +121,13 @@ def find_mentions(docs: DataFrame) -> DataFrame:
                 mentions.append([{"kind": k, "start": a, "end": b, "value": text[a:b], "patterns": contexts(text, a, b)} for k, a, b in every])
             rows = pa.array(range(row, row + batch.num_rows), pa.int64())
             row += batch.num_rows
-            yield pa.record_batch([rows, batch.column(0), pa.array(spans, pa.list_(span)), pa.array(mentions, pa.list_(mention))], ["row", "id", "spans", "mentions"])
+            yield pa.record_batch([rows, batch.column(0), batch.column(1), pa.array(spans, pa.list_(span)), pa.array(mentions, pa.list_(mention))], ["row", "id", "text", "spans", "mentions"])
 
-    return docs.mapInArrow(find, f"row long, id {docs.schema['id'].dataType.simpleString()}, spans array<{SPAN}>, mentions array<{MENTION}>")
+    return docs.mapInArrow(find, f"row long, id {docs.schema['id'].dataType.simpleString()}, text string, spans array<{SPAN}>, mentions array<{MENTION}>")
 
 
 def sure_patterns(mentions: DataFrame, rounds: int, least_values: int, least_score: float) -> DataFrame:
-    """pattern and kind of the patterns that stand, almost only, around values of one kind."""
+    """pattern, kind, total (score of its values) and values (their number) of the patterns that stand, almost only, around values of one kind."""
     graph = stored(mentions.select("kind", "value", F.explode("patterns").alias("pattern")).distinct())
     # A pattern around a single value says nothing about others.
     useful = graph.groupBy("pattern").agg(F.count_distinct("value").alias("values")).where(F.col("values") >= least_values)
@@ -119,11 +137,36 @@ def sure_patterns(mentions: DataFrame, rounds: int, least_values: int, least_sco
     for _ in range(rounds):
         edges = graph.select("pattern", "value", "values").distinct()
         patterns = edges.join(known, "value").groupBy("pattern", "kind", "values").agg(F.sum("score").alias("total"), F.count_if(F.col("score") == 1).alias("seeds"))
-        patterns = stored(patterns.where(F.col("seeds") >= least_values).select("pattern", "kind", (F.col("total") / F.col("values")).alias("sure")))
+        patterns = stored(patterns.where(F.col("seeds") >= least_values).select("pattern", "kind", "total", "values", (F.col("total") / F.col("values")).alias("sure")))
         reached = edges.join(patterns, "pattern").groupBy("value", "kind").agg((F.max("sure") * 0.99).alias("score"))
         known = stored(seeds.unionByName(reached).groupBy("value", "kind").agg(F.max("score").alias("score")))
-    best = patterns.groupBy("pattern").agg(F.max(F.struct("sure", "kind")).alias("best"))
-    return best.where(F.col("best.sure") >= least_score).select("pattern", "best.kind")
+    best = patterns.groupBy("pattern").agg(F.max(F.struct("sure", "kind", "total", "values")).alias("best"))
+    return best.where(F.col("best.sure") >= least_score).select("pattern", "best.kind", "best.total", "best.values")
+
+
+def marked_tokens(found: DataFrame, patterns: DataFrame, least_score: float) -> DataFrame:
+    """row, start, end and kind of the tokens outside all spans that stand in a
+    pattern which is still sure when every token in it counts."""
+    held = {r.pattern for r in patterns.select("pattern").collect()}
+    lasts = {p.split(" _")[0].split(" ")[-1] for p in held}
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = []
+            for row, text, spans in rows_of(batch) if held else ():
+                own = [(s["start"], s["end"]) for s in spans]
+                places = list(tokens_in_patterns(text or "", own, held, lasts))
+                learned = set(other_identifiers(text, [("", *s) for s in own])) if places else set()
+                tokens += [(row, a, b, p, text[a:b], (a, b) not in learned) for a, b, p in places]
+            columns = zip(*tokens, strict=True) if tokens else [[]] * 6
+            types = [pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.string(), pa.bool_()]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["row", "start", "end", "pattern", "value", "new"])
+
+    source = found.select("row", "text", "spans") if held else found.select("row", "text", "spans").limit(0)
+    tokens = stored(source.mapInArrow(search, "row long, start int, end int, pattern string, value string, new boolean"))
+    added = tokens.where("new").groupBy("pattern").agg(F.count_distinct("value").alias("more"))
+    sure = patterns.join(added, "pattern", "left").where(F.col("total") / (F.col("values") + F.coalesce("more", F.lit(0))) >= least_score)
+    return tokens.join(sure.select("pattern", "kind"), "pattern").groupBy("row", "start", "end").agg(F.min("kind").alias("kind"))
 
 
 def personal_spans(
@@ -133,14 +176,13 @@ def personal_spans(
     both as arrays of (kind, start, end) in code points, end exclusive.
 
     A pattern counts if it surrounds at least ``least_values`` different seeds of
-    a kind and reaches ``least_score``. Null and empty texts have no spans. Each
+    a kind and reaches ``least_score``, also with all other tokens in it. Null and empty texts have no spans. Each
     row is searched on its own, so repeated rows come back repeated.
     """
     found = stored(find_mentions(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))))
     mentions = found.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
     patterns = stored(sure_patterns(mentions, rounds, least_values, least_score))
-    unseen = mentions.where("kind is null").select("row", "start", "end", F.explode("patterns").alias("pattern"))
-    marked = unseen.join(patterns, "pattern").groupBy("row", "start", "end").agg(F.min("kind").alias("kind"))
+    marked = marked_tokens(found, patterns, least_score)
     added = marked.groupBy(F.col("row").alias("of")).agg(F.collect_list(F.struct("kind", "start", "end")).alias("added"))
     return found.join(added, F.col("row") == F.col("of"), "left").select(
         "id", F.col("spans").alias("base"), F.coalesce("added", F.array().cast(f"array<{SPAN}>")).alias("added")

@@ -73,6 +73,18 @@ def test_context_finds_unseen_identifiers(spark):
     assert personal.personal_spans(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
+def test_context_finds_identifiers_of_any_form(spark):
+    """Invented identifiers without four digits in a row, and an invented long access token."""
+    unseen = ["AB-12-34-56", "C01X00T47", "123.456.789", "tok" + "a1b2" * 40]
+    rows = [(i, f"word{i} please write to user{i}@mail.example soon") for i in range(40)]
+    rows += [(100 + i, f"now please write to {value} soon") for i, value in enumerate(unseen)]
+    # A place where other words stand as well is not sure.
+    rows += [(200 + i, f"they gave it user{i}@mail.example then") for i in range(10)] + [(300 + i, f"they gave it {w} then") for i, w in enumerate(["up", "back", "away", "all"])]
+    got = personal.personal_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    added = {r.id: [(s.kind, s.start, s.end) for s in r.added] for r in got if r.added}
+    assert added == {100 + i: [("email", 20, 20 + len(value))] for i, value in enumerate(unseen)}
+
+
 def test_licences(spark):
     rows = [
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c/x.txt", "text"), (3, "a/b/LICENSE.txt", "Licensed under CC BY-NC 4.0."),
