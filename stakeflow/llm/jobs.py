@@ -3,14 +3,18 @@ tables as Parquet (``<name>.parquet``) and returns the result DataFrame."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
+import zlib
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeflow import session
-from stakeflow.llm import bpe, licences, lines, mixing, neighbours, personal, rules, similarity, tokens, warc
+from stakeflow.llm import bpe, licences, lines, mixing, neighbours, personal, resampling, rules, similarity, token_files, tokens, vector_codes, warc
 from stakeflow.llm.common import stored
 
 
@@ -94,3 +98,31 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     found = neighbours.nearest_neighbours(table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
     return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
+
+
+def resampled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words lean towards the benchmark's."""
+    drawn = resampling.resample(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+    return drawn.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def stored_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the token ids of all documents to files and list what the files hold:
+    place, length and checksum of each document's ids."""
+    folder = session.shared_dir(spark, "tokens", uuid.uuid4().hex)
+    token_files.write_token_files(table(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json"), folder)
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = [zlib.crc32(ids.values.to_numpy()) for ids in batch.column("tokens")]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    read = token_files.read_token_files(spark, folder)
+    return read.mapInArrow(check, f"doc_id {read.schema['id'].dataType.simpleString()}, start long, n_tokens long, ids_crc32 long")
+
+
+def vector_codes_by_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Code and error of each vector, the error of its label, and a digest of the codebooks."""
+    coded, books = vector_codes.compress_vectors(table(spark, source_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.select(F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
