@@ -6,7 +6,7 @@ whole-stage code generation: no Python runs per row.
 The cleaning rules are those of the spreadsheet conversion step:
 
 * ``ascii_fold`` turns accented Latin text into plain ASCII (``ñ`` -> ``n``,
-  ``ß`` -> ``ss``), keeping case.
+  ``ß`` -> ``ss``) and romanises Greek and Cyrillic, keeping case.
 * ``strip_whitespace`` removes every kind of whitespace at both ends, like
   Python's ``str.strip()`` (Spark's ``trim`` only removes spaces).
 * ``strip_punctuation`` deletes everything that is not an ASCII letter, digit,
@@ -80,6 +80,17 @@ SINGLE_CHAR_FOLDS = (
     *((chr(cp), " ") for cp in range(0x80, 0x3001) if chr(cp).isspace()),
 )
 
+# Greek and Cyrillic letters and the Latin letter that stands for each.
+ROMAN_LETTERS = (
+    ("αβγδεζηικλμνξοπρσςτυω", "abgdezeiklmnxoprsstuo"),
+    ("абвгдеёзиійїклмнопрстуфыэєґ", "abvgdeeziiiiklmnoprstufyeeg"),
+    # These take an h behind them: ж is zh, θ is th.
+    ("жхчшθφχ", "zkcstpk"),
+)
+ROMAN_WITH_H = "жхчшθφχ"
+# Letters that are read as two others of their script.
+ROMAN_PAIRS = (("щ", "шч"), ("ц", "тс"), ("ю", "иу"), ("я", "иа"), ("ψ", "πσ"))
+
 # Blocks of precomposed Latin letters whose decomposition gives an ASCII base.
 _LATIN_RANGES = ((0x00C0, 0x0250), (0x1E00, 0x1F00))
 
@@ -105,6 +116,19 @@ def latin_fold_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+@lru_cache(maxsize=1)
+def roman_table() -> tuple[str, str]:
+    """(from, to) strings for ``translate``: Greek and Cyrillic letters of both
+    cases, Greek ones also with their accents, to Latin letters."""
+    letters = {a: b for source, target in ROMAN_LETTERS for a, b in zip(source, target, strict=True)}
+    letters |= {a.upper(): b.upper() for a, b in letters.items()}
+    for cp in (*range(0x0370, 0x0400), *range(0x1F00, 0x2000)):
+        base = unicodedata.normalize("NFD", chr(cp))[0]
+        if base in letters:
+            letters.setdefault(chr(cp), letters[base])
+    return "".join(letters), "".join(letters.values())
+
+
 @lru_cache(maxsize=1)
 def python_whitespace() -> str:
     """Every character Python's ``str.strip()``/``\\s`` treats as whitespace."""
@@ -119,12 +143,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def ascii_fold(c: Column | str) -> Column:
-    """Fold Latin text to ASCII, keeping case: accents dropped, ``ß`` to ``ss``,
-    ``Æ`` to ``AE``, ``Ø`` to ``O``, ``³`` to ``3``, every kind of space to a
-    space. Combining marks
-    of decomposed text are deleted. Other scripts pass through."""
+def romanise(c: Column | str) -> Column:
+    """Greek and Cyrillic letters in Latin ones, Greek accents dropped; a capital
+    makes only the first letter a capital (``Щ`` is ``Shch``)."""
     out = _col(c)
+    for letter, pair in ROMAN_PAIRS:
+        out = F.replace(F.replace(out, F.lit(letter), F.lit(pair)), F.lit(letter.upper()), F.lit(pair.capitalize()))
+    out = F.regexp_replace(out, f"([{ROMAN_WITH_H}{ROMAN_WITH_H.upper()}])", "$1h")
+    return F.translate(out, *roman_table())
+
+
+def ascii_fold(c: Column | str) -> Column:
+    """Fold text to ASCII, keeping case: accents dropped, ``ß`` to ``ss``, ``Æ`` to
+    ``AE``, ``Ø`` to ``O``, ``³`` to ``3``, every kind of space to a space, Greek and
+    Cyrillic romanised. Combining marks of decomposed text are deleted. Other
+    scripts pass through."""
+    out = romanise(c)
     for src, dst in MULTI_CHAR_FOLDS:
         out = F.replace(out, F.lit(src), F.lit(dst))
     src, dst = latin_fold_table()

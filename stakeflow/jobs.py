@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeflow import session
-from stakeflow.operators import allocation, approx, balance, cleaning, graph, marts, quality, reports
+from stakeflow.operators import allocation, approx, balance, cleaning, graph, marts, matching, quality, reports
 from stakeflow.plans import refresh
 from stakeflow.plans.sharing import build_named_marts, describe_named_tables, load_named_tables, publish_tables
 from stakeflow.sources import csv as csv_source
@@ -135,6 +135,16 @@ def unmatched_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.unmatched_fact_keys(_facts(spark, source_dir), _t(spark, source_dir, STAKES))
 
 
+def nearest_known_blocks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nearest known block of each fact key that no stake row has."""
+    return matching.nearest_known_blocks(_facts(spark, source_dir), _t(spark, source_dir, STAKES))
+
+
+def match_company_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names that probably mean the same stake holder."""
+    return matching.match_company_names(_t(spark, source_dir, STAKES))
+
+
 def partner_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Consortia: blocks linked through shared private holders."""
     return graph.partner_groups(_t(spark, source_dir, STAKES))
@@ -253,6 +263,11 @@ def reserve_share_shift(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.reserve_share_shift(_reserves_mart(spark, source_dir))
 
 
+def reserve_share_shift_by_block(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each block contributed to the private reserve share's change from 2016 to 2024."""
+    return reports.reserve_share_shift_by_block(_t(spark, source_dir, RESERVES), _t(spark, source_dir, STAKES))
+
+
 def reserve_change_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
     """Change of each class's 2P reserves against the calendar year before."""
     return reports.reserve_change_by_class(_reserves_mart(spark, source_dir))

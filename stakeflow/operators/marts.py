@@ -9,6 +9,9 @@ tests run them in DuckDB as an independent check.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +41,14 @@ def sorted_mart(mart: DataFrame) -> DataFrame:
     return mart.repartition(1).sortWithinPartitions("year", "operator_class")
 
 
+def side_by_side(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of both ownership marts in one frame: ``mart`` (its name), ``year``
+    as text, the class, and the totals, NULL where a mart has no such total."""
+    parts = [part.withColumns({"mart": F.lit(name), "year": F.col("year").cast("string")}) for name, part in marts.items()]
+    stacked = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return stacked.select("mart", "year", "operator_class", "total_investment_mmusd", "total_oil_reserves", "total_gas_reserves")
+
+
 def company_name(c: str = "empresa"):
     """Company as reported: folded to ASCII and stripped, case kept."""
     return strip_whitespace(ascii_fold(c))

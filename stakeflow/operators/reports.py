@@ -88,6 +88,65 @@ def reserve_share_shift(mart: DataFrame, from_year: str = "2016", to_year: str =
     )
 
 
+def reserve_share_shift_by_block(
+    reserves: DataFrame, stakes: DataFrame, from_year: str = "2016", to_year: str = "2024", schema: StakeSchema = STAKES
+) -> DataFrame:
+    """How much each block moved the private share of 2P reserves between two
+    years, in percentage points that add up to the whole shift.
+
+    With private reserves p and all reserves t of a block, and the capitals for
+    their totals, the shift P1/T1 - P0/T0 equals the sum over blocks of
+    ((p1 - p0) - s (t1 - t0)) / mean(T0, T1), where s is the mean private share: a
+    block counts by how much its change differs from one that keeps the shares. A
+    block without change has 0. All are NULL if a total is 0."""
+    dated = reserve_category(reserves).withColumn("year", year_label("fecha")).where(F.col("year").isin(from_year, to_year))
+    split = allocated_totals(dated, stakes, {"block": "bloque", "year": "year"}, {"oil": "petroleo_mmb", "gas": "gas_mmmpc"}, schema=schema)
+    private = F.col("operator_class") == PRIVATE_CLASS
+    years = {"0": from_year, "1": to_year}
+    sums = {}
+    for measure in ("oil", "gas"):
+        for n, year in years.items():
+            in_year = F.when(F.col("year") == year, F.col(measure))
+            sums[f"{measure}_t{n}"] = F.coalesce(F.sum(in_year), F.lit(0.0))
+            sums[f"{measure}_p{n}"] = F.coalesce(F.sum(F.when(private, in_year)), F.lit(0.0))
+    blocks = split.groupBy("block").agg(*[e.alias(n) for n, e in sums.items()])
+    totals = blocks.agg(*[F.sum(n).alias(f"all_{n}") for n in sums])
+
+    def points(m: str) -> F.Column:
+        p0, p1, t0, t1 = (F.col(f"all_{m}_{n}") for n in ("p0", "p1", "t0", "t1"))
+        change = {n: F.col(f"{m}_{n}1") - F.col(f"{m}_{n}0") for n in "pt"}
+        share = (p0 / t0 + p1 / t1) / 2
+        return F.when((t0 != 0) & (t1 != 0) & (t0 + t1 != 0), 100 * (change["p"] - share * change["t"]) / ((t0 + t1) / 2))
+
+    # The totals are one row.
+    return blocks.crossJoin(totals).select(F.col("block").alias("bloque"), points("oil").alias("oil_pts"), points("gas").alias("gas_pts"))
+
+
+RESERVE_SHARE_SHIFT_BY_BLOCK_SQL = """
+WITH valid AS (SELECT bloque, empresa, interes_de_participacion AS w FROM empresas_participantes WHERE interes_de_participacion IS NOT NULL),
+split AS (
+    SELECT r.bloque, year(r.fecha) AS y, coalesce(v.w, 1.0) * r.petroleo_mmb AS oil, coalesce(v.w, 1.0) * r.gas_mmmpc AS gas,
+           v.w IS NOT NULL AND coalesce(lower(trim(v.empresa)) NOT LIKE '%pemex%', true) AS private
+    FROM reservas_detalle r LEFT JOIN valid v ON r.bloque = v.bloque
+    WHERE r.categoria = '2P' AND year(r.fecha) IN (2016, 2024)
+),
+b AS (
+    SELECT bloque, coalesce(sum(oil) FILTER (private AND y = 2016), 0) AS op0, coalesce(sum(oil) FILTER (private AND y = 2024), 0) AS op1,
+           coalesce(sum(oil) FILTER (y = 2016), 0) AS ot0, coalesce(sum(oil) FILTER (y = 2024), 0) AS ot1,
+           coalesce(sum(gas) FILTER (private AND y = 2016), 0) AS gp0, coalesce(sum(gas) FILTER (private AND y = 2024), 0) AS gp1,
+           coalesce(sum(gas) FILTER (y = 2016), 0) AS gt0, coalesce(sum(gas) FILTER (y = 2024), 0) AS gt1
+    FROM split GROUP BY bloque
+),
+s AS (
+    SELECT nullif(sum(ot0), 0) AS o0, nullif(sum(ot1), 0) AS o1, nullif(sum(gt0), 0) AS g0, nullif(sum(gt1), 0) AS g1,
+           sum(op0) AS po0, sum(op1) AS po1, sum(gp0) AS pg0, sum(gp1) AS pg1 FROM b
+)
+SELECT bloque, 100 * ((op1 - op0) - (po0 / o0 + po1 / o1) / 2 * (ot1 - ot0)) / nullif((o0 + o1) / 2, 0) AS oil_pts,
+       100 * ((gp1 - gp0) - (pg0 / g0 + pg1 / g1) / 2 * (gt1 - gt0)) / nullif((g0 + g1) / 2, 0) AS gas_pts
+FROM b, s
+"""
+
+
 def investment_shares_by_year(mart: DataFrame) -> DataFrame:
     """Each class's percentage of yearly investment (1 decimal)."""
     m = F.col("total_investment_mmusd")

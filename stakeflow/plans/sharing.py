@@ -17,16 +17,18 @@ from stakeflow.sources.tables import SOURCE_SCHEMAS, SOURCE_TABLES
 
 def publish_tables(tables: Mapping[str, DataFrame], prefix: str) -> None:
     """Write each table as the plain file ``<prefix>/<name>.csv``, in place of an
-    earlier one. One task writes a file, as plain CSV readers want it whole."""
+    earlier one."""
     for name, table in tables.items():
         csv_source.write_csv_file(table, f"{prefix}/{name}.csv", f"{prefix}-staging/{uuid.uuid4().hex}")
 
 
 def load_named_tables(spark: SparkSession, prefix: str, warehouse: str, dataset: str, names: Iterable[str] = SOURCE_TABLES) -> None:
     """Load published source tables under their declared schemas and name them
-    ``<dataset>.<name>``. If a load fails, the name keeps its earlier rows."""
+    ``<dataset>.<name>``. If a load fails, the name keeps its earlier rows. A file
+    is read by many tasks unless one of its values holds a line break."""
     for name in names:
-        rows = csv_source.read_csv(spark, f"{prefix}/{name}.csv", SOURCE_SCHEMAS[name])
+        path = f"{prefix}/{name}.csv"
+        rows = csv_source.read_csv(spark, path, SOURCE_SCHEMAS[name], csv_source.has_line_breaks(spark, path))
         store.name_table(spark, dataset, name, store.overwrite_table(rows, store.table_path(warehouse, name)))
 
 

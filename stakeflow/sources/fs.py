@@ -5,6 +5,7 @@ Spark jobs."""
 
 from __future__ import annotations
 
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
 
 
@@ -94,6 +95,36 @@ def replace(spark: SparkSession, src: str, dst: str) -> None:
     context.rename(target.makeQualified(s), target.makeQualified(d), options)
 
 
+def append_files(spark: SparkSession, dst: str, parts: list[str]) -> None:
+    """Put the bytes of ``parts`` behind those of ``dst``, in their order. Where the
+    file system can join files it moves their blocks; elsewhere the bytes are
+    copied as they are into a new file that takes the place of ``dst``."""
+    if not parts:
+        return
+    jvm, gateway = _jvm(spark), spark.sparkContext._gateway
+    fs, target = _fs_path(spark, dst)
+    sources = gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(parts))
+    for i, part in enumerate(parts):
+        sources[i] = _fs_path(spark, part)[1]
+    try:
+        fs.concat(target, sources)
+        return
+    except UnsupportedOperationException:
+        pass
+    joined = f"{dst}-joined"
+    out = fs.create(_fs_path(spark, joined)[1], True)
+    try:
+        for part in (dst, *parts):
+            source = fs.open(_fs_path(spark, part)[1])
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, 1 << 20, False)
+            finally:
+                source.close()
+    finally:
+        out.close()
+    replace(spark, joined, dst)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created earlier in the same run
     (for example a superseded round of an iterative job). Never call it on a

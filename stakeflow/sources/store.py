@@ -2,11 +2,14 @@
 
 A stored dataset is a folder of *versions*: ``<path>/v=<stamp>/``. A write
 goes to a fresh version folder through Spark's output committer, which only
-publishes files when the job succeeds, and then a ``_COMMITTED`` marker is
-added. Readers take the newest committed version. So a failed or half-done
-write is never visible, the previous version keeps serving, and replacing
-a table never deletes anything. Older versions stay in place for audit;
-pruning them is left to the storage's retention policy.
+publishes files when the job succeeds. Then a ``_COMMITTED`` marker is added and
+the small file ``_CURRENT`` is switched to the new version in one step. Readers
+follow that file, so a failed or half-done write is never visible, the previous
+version keeps serving, and a read lists no versions however many there are.
+
+Older versions stay in place for audit. A writer that replaces a table over and
+over, such as a stream, can keep a number of its own versions only: of those that
+the same process wrote, the oldest ones then go.
 """
 
 from __future__ import annotations
@@ -22,6 +25,10 @@ from stakeflow.sources import fs
 
 VERSION_PREFIX = "v="
 MARKER = "_COMMITTED"
+CURRENT = "_CURRENT"
+
+#: Versions that this process wrote with a limit, by table path, oldest first.
+_own_versions: dict[str, list[str]] = {}
 
 
 def new_version_name() -> str:
@@ -30,8 +37,11 @@ def new_version_name() -> str:
 
 
 def latest_version_path(spark: SparkSession, path: str) -> str | None:
-    """The newest committed version under ``path``. Names sort by time, so the
-    search starts at the last one."""
+    """The current version under ``path``: the one that ``_CURRENT`` names, or
+    the newest committed one of a table without that file."""
+    current = fs.read_small_text(spark, f"{path}/{CURRENT}")
+    if current:
+        return f"{path}/{current}"
     for name in reversed(fs.list_names(spark, path, dirs=True)):
         if name.startswith(VERSION_PREFIX) and fs.exists(spark, f"{path}/{name}/{MARKER}"):
             return f"{path}/{name}"
@@ -39,12 +49,22 @@ def latest_version_path(spark: SparkSession, path: str) -> str | None:
 
 
 def commit_version(spark: SparkSession, path: str, version: str) -> str:
-    """Mark an already written version folder as committed."""
+    """Make an already written version folder the current one."""
     target = f"{path}/{version}"
     fs.touch(spark, f"{target}/{MARKER}", version)
+    fs.touch(spark, f"{target}/{CURRENT}", version)
+    fs.replace(spark, f"{target}/{CURRENT}", f"{path}/{CURRENT}")
     return target
 
 
+def drop_own_versions(spark: SparkSession, path: str, version: str, keep: int) -> None:
+    """Delete what this process wrote at ``path`` before its last ``keep`` versions."""
+    own = _own_versions.setdefault(path, [])
+    own.append(version)
+    while len(own) > keep:
+        fs.delete_own(spark, own.pop(0))
+
+
 def write_version(write: Callable[[str], None], spark: SparkSession, path: str) -> str:
     """Run ``write(version_path)`` and commit the version when it returns.
     If ``write`` raises, nothing is committed and the error propagates."""
@@ -53,10 +73,14 @@ def write_version(write: Callable[[str], None], spark: SparkSession, path: str)
     return commit_version(spark, path, version)
 
 
-def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> str:
-    """Replace the dataset at ``path`` with the rows and schema of ``df``.
+def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", keep: int | None = None, **options: str) -> str:
+    """Replace the dataset at ``path`` with the rows and schema of ``df``. Of the
+    versions written with ``keep`` by this process, only the last so many stay.
     Returns the committed version path."""
-    return overwrite_table_counted(df, path, fmt, **options)[0]
+    version = overwrite_table_counted(df, path, fmt, **options)[0]
+    if keep:
+        drop_own_versions(df.sparkSession, path, version, keep)
+    return version
 
 
 def overwrite_table_counted(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> tuple[str, int]:
@@ -77,7 +101,7 @@ def overwrite_table_counted(df: DataFrame, path: str, fmt: str = "parquet", **op
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Rows of the newest committed version of the dataset at ``path``."""
+    """Rows of the current version of the dataset at ``path``."""
     latest = latest_version_path(spark, path)
     if latest is None:
         raise FileNotFoundError(f"no committed version under {path}")

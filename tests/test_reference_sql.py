@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from stakeflow import jobs
-from stakeflow.operators import approx, cleaning, marts, quality, reports
+from stakeflow.operators import approx, cleaning, marts, matching, quality, reports
 from stakeflow.sources import tables
 from tests.compare import bag_difference
 
@@ -32,6 +32,8 @@ CASES = {
     "year_coverage": quality.YEAR_COVERAGE_SQL,
     "restated_production_rows": quality.RESTATED_PRODUCTION_ROWS_SQL,
     "late_published_rows": quality.LATE_PUBLISHED_ROWS_SQL,
+    "reserve_share_shift_by_block": reports.RESERVE_SHARE_SHIFT_BY_BLOCK_SQL,
+    "nearest_known_blocks": matching.NEAREST_KNOWN_BLOCKS_SQL,
     "unmatched_fact_keys": quality.UNMATCHED_FACT_KEYS_SQL,
     "company_name_variants": quality.COMPANY_NAME_VARIANTS_SQL,
     "column_null_counts": quality.COLUMN_NULL_COUNTS_SQL,

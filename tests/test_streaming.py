@@ -3,7 +3,7 @@ import time
 
 from stakeflow.operators import marts
 from stakeflow.sources import store
-from stakeflow.sources.tables import INVESTMENTS, SOURCE_SCHEMAS
+from stakeflow.sources.tables import INVESTMENTS, RESERVES, SOURCE_SCHEMAS
 from stakeflow.streaming import marts as stream_marts
 from stakeflow.streaming import inbox as inbox_stream
 from tests import golden
@@ -54,3 +54,44 @@ def test_inbox_keeps_the_first_file_of_a_name(spark, scratch):
     assert {(r.table_name, r.file_name, r.row_count) for r in inbox_stream.load_registry(spark, f"{scratch}/wh").collect()} == {("gas_1", "Gas 1.xlsx", 1), ("oil", "Oil.xlsx", 1)}
     assert [(r.file_name, r.taken_by) for r in inbox_stream.load_refused(spark, f"{scratch}/wh").collect()] == [("Gas_1.xlsx", "Gas 1.xlsx")]
     assert [r.valor for r in store.load_table(spark, f"{scratch}/wh", "gas_1").collect()] == [1.0]
+
+
+def test_marts_follow_the_stakes(spark, scratch):
+    """Stakes that change between, with and after the facts: stream and batch agree each time."""
+    first = spark.createDataFrame(golden.STAKES, golden.STAKES_SCHEMA)
+    # The first owner's stakes go to another company, and one block loses its holders.
+    changed = [(b, "Pemex" if "emex" not in (e or "") else "Alfa", *rest) for b, e, *rest in golden.STAKES if b != golden.STAKES[-1][0]]
+    second = spark.createDataFrame(changed, golden.STAKES_SCHEMA)
+    facts = spark.createDataFrame([(b, y, None, None, v, None, None) for b, y, v in golden.INVESTMENTS], SOURCE_SCHEMAS[INVESTMENTS])
+    reserves = spark.createDataFrame(golden.RESERVES, golden.RESERVES_SCHEMA)
+    snapshots = spark.createDataFrame([], SOURCE_SCHEMAS[RESERVES]).unionByName(reserves, allowMissingColumns=True)
+    stakes, rows = f"{scratch}/stakes", facts.collect()
+
+    def stored(name, stream):
+        stream_marts.run_to_end(stream(spark, f"{scratch}/{name}", stakes, f"{scratch}/{name}-mart", f"{scratch}/{name}-progress"))
+        return [tuple(r) for r in store.read_table(spark, f"{scratch}/{name}-mart").orderBy("year", "operator_class").collect()]
+
+    stream_marts.publish_stakes(first, stakes)
+    snapshots.write.parquet(f"{scratch}/reserves")
+    spark.createDataFrame(rows[:6], facts.schema).write.parquet(f"{scratch}/investments")
+    early = spark.createDataFrame(rows[:6], facts.schema)
+    assert stored("investments", stream_marts.investment_mart_stream) == [tuple(r) for r in marts.investments_by_participation(early, first).collect()]
+    assert stored("reserves", stream_marts.reserves_mart_stream) == [tuple(r) for r in marts.reserves_by_participation(reserves, first).collect()]
+    # New facts and new stakes for one mart, new stakes alone for the other.
+    stream_marts.publish_stakes(second, stakes)
+    spark.createDataFrame(rows[6:], facts.schema).write.mode("append").parquet(f"{scratch}/investments")
+    want = [tuple(r) for r in marts.investments_by_participation(facts, second).collect()]
+    assert stored("investments", stream_marts.investment_mart_stream) == want != golden.EXPECTED_INVESTMENT_MART
+    assert stored("reserves", stream_marts.reserves_mart_stream) == [tuple(r) for r in marts.reserves_by_participation(reserves, second).collect()]
+    stream_marts.publish_stakes(first, stakes)
+    assert stored("investments", stream_marts.investment_mart_stream) == golden.EXPECTED_INVESTMENT_MART
+
+
+def test_a_stream_keeps_few_versions(spark, scratch):
+    table = f"{scratch}/table"
+    store.overwrite_table(spark.range(1), table)
+    for n in range(2, 8):
+        store.overwrite_table(spark.range(n), table, keep=2)
+    assert store.read_table(spark, table).count() == 7
+    # The version written without a limit stays.
+    assert len([n for n in os.listdir(table) if n.startswith(store.VERSION_PREFIX)]) == 3
