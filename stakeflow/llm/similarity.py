@@ -28,7 +28,8 @@ from stakeflow.llm.groups import linked_groups
 from stakeflow.llm.shingles import WIDTH, mixed, shingle_sets
 
 #: N-grams of a fragment in the first step, and in one block of documents.
-FRAGMENT = 4_000_000
+FRAGMENT = 2_000_000
+BLOCK = 500_000
 #: Fragments in which the overlaps of a pair are counted.
 PARTS = 8
 
@@ -76,11 +77,11 @@ def shared_grams(docs: DataFrame, width: int, fragments: int) -> DataFrame:
                     if len(grams) and (key := class_key(grams)) not in held:
                         held[key] = grams
                         size += len(grams)
-                if held and (size > FRAGMENT // 2 or start + 256 >= batch.num_rows):
+                if held and (size > BLOCK or start + 256 >= batch.num_rows):
                     lengths = [len(g) for g in held.values()]
                     grams = np.concatenate(list(held.values()))
-                    owner = np.repeat(np.arange(len(held)), lengths)
-                    fragment = ((grams >> np.uint64(40)) * np.uint64(fragments)) >> np.uint64(24)
+                    owner = np.repeat(np.arange(len(held), dtype=np.int32), lengths)
+                    fragment = (((grams >> np.uint64(40)) * np.uint64(fragments)) >> np.uint64(24)).astype(np.int32)
                     order = np.argsort(fragment, kind="stable")
                     classes, ends = np.array(list(held), np.int64), np.searchsorted(fragment[order], np.arange(fragments + 1))
                     rows = [(f, order[a:b]) for f, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if b > a]
