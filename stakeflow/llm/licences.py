@@ -58,8 +58,9 @@ HEADERS = [
     ("LGPL-3.0", GNU_HEADER.format("Lesser General Public License", "3")),
     ("AGPL-3.0", GNU_HEADER.format("Affero General Public License", "3")),
 ]
-#: Templates with more words than this are compared with whole texts.
-LONGEST_PASSAGE = 250
+#: Passages start at every word; those of templates with more than twice as many
+#: words as this start at fewer places.
+LONG_PASSAGE = 250
 #: A template of so many words that matches so well outweighs the shorter notices in it.
 FULL_WORDS, FULL_MATCH = 50, 0.9
 #: Words that many texts have; they say nothing about its licence.
@@ -115,19 +116,29 @@ def weighed_templates(templates: DataFrame, least: float) -> DataFrame:
 
 
 def likely_passages(texts: DataFrame, weighed: DataFrame, least: float) -> DataFrame:
-    """row, template, length and start (in words) of the passages that may resemble a template."""
-    whole = F.col("length") > LONGEST_PASSAGE
+    """row, template, length and start (in words) of the passages that may resemble a template.
+
+    Of every text only the places of marked terms are kept. A template whose marked
+    terms in the whole text do not reach ``needed`` has no such passage, which rules
+    out nearly all texts before their places are looked at."""
     marks = weighed.where("mark").select("term", "template", "length", "needed", (F.col("w") * F.col("w")).alias("share"))
-    hits = texts.select("row", F.posexplode(terms(F.col("text"))).alias("at", "term")).join(F.broadcast(marks), "term")
+    marked = [row["term"] for row in marks.select("term").distinct().collect()]
+    places = F.filter(F.transform(terms(F.col("text")), lambda term, at: F.struct(at.alias("at"), term.alias("term"))), lambda hit: hit["term"].isin(marked))
+    held = stored(texts.select("row", F.xxhash64("row").alias("key"), places.alias("hits")).where(F.size("hits") > 0))
+    own = held.select("key", F.explode(F.array_distinct("hits.term")).alias("term")).join(F.broadcast(marks), "term")
+    worth = stored(own.groupBy("key", "template", "needed").agg(F.sum("share").alias("share")).where(F.col("share") >= F.col("needed")).select("key", "template"))
+
+    hits = held.join(worth, "key").select("row", "template", F.inline("hits")).join(F.broadcast(marks), ["template", "term"])
     # Every passage lies in two neighbouring blocks as long as the template.
-    block = F.when(whole, 0).otherwise(F.floor(F.col("at") / F.col("length")))
+    block = F.floor(F.col("at") / F.col("length"))
     hits = hits.withColumn("block", F.explode(F.sequence(F.greatest(block - 1, F.lit(0)), block)))
     found = hits.groupBy("row", "template", "length", "needed", "block", "term").agg(F.first("share").alias("share"), F.collect_set("at").alias("at"))
     found = found.groupBy("row", "template", "length", "needed", "block").agg(F.sum("share").alias("share"), F.collect_list(F.struct("term", "at")).alias("hits"))
     found = found.where(F.col("share") >= F.col("needed")).select("row", "template", "length", "block", F.inline("hits"))
     found = found.join(F.broadcast(weighed.select("template", "term", "places")), ["template", "term"])
-    starts = F.flatten(F.transform("at", lambda a: F.transform("places", lambda p: F.greatest(a - p, F.lit(0)))))
-    starts = F.when(whole, F.array(F.lit(0))).otherwise(starts)
+    # Long passages need no exact start.
+    step = F.greatest(F.lit(1), F.floor(F.col("length") / LONG_PASSAGE))
+    starts = F.flatten(F.transform("at", lambda a: F.transform("places", lambda p: F.floor(F.greatest(a - p, F.lit(0)) / step) * step)))
     votes = found.select("row", "template", "length", "block", F.explode(starts).alias("start")).groupBy("row", "template", "length", "block", "start").count()
     most = F.max("count").over(Window.partitionBy("row", "template", "block"))
     return votes.withColumn("most", most).where(F.col("count") * 2 >= F.col("most")).select("row", "template", "length", "start").distinct()
@@ -139,7 +150,7 @@ def matched_licences(texts: DataFrame, templates: DataFrame, least: float) -> Da
     likely = stored(likely_passages(texts, weighed, least))
     words = texts.join(likely.select("row").distinct(), "row", "left_semi").select("row", terms(F.col("text")).alias("words")).dropDuplicates(["row"])
     start = F.greatest(F.lit(0), F.least("start", F.size("words") - F.col("length")))
-    passage = F.when(F.col("length") > LONGEST_PASSAGE, F.col("words")).otherwise(F.slice("words", start + 1, F.col("length")))
+    passage = F.slice("words", start + 1, F.col("length"))
     key = ["row", "template", "start"]
     counts = likely.join(words, "row").select(*key, F.explode(passage).alias("term")).groupBy(*key, "term").agg(damped(F.count(F.lit(1))).alias("tf"))
     rarity = weighed.select("term", "idf").distinct()

@@ -123,6 +123,15 @@ def test_licences_of_near_neighbours(spark):
     assert {r.id: r.licence for r in licences.scan_licences(house, templates=own).collect()} == {1: "House-1", 2: None}
 
 
+def test_full_licences_inside_longer_files(spark):
+    """Full texts between several times as many invented words."""
+    other = " ".join(f"word{i % 997} of{i % 13} text{i % 61}" for i in range(4000))
+    files = sorted(Path(licences.__file__).with_name("licence_texts").glob("*.txt"))
+    rows = [(i, f"{i}/x", f"{other}\n{file.read_text()}\n{other}") for i, file in enumerate(files)] + [(99, "99/x", other)]
+    got = {r.id: r.licence for r in licences.scan_licences(spark.createDataFrame(rows, "id long, path string, text string")).collect()}
+    assert got == dict(enumerate(f.stem for f in files)) | {99: None}
+
+
 def exact(vectors, most=20):
     ids = np.array(sorted(vectors))
     data = np.array([vectors[i] for i in ids], float)
