@@ -175,16 +175,30 @@ def may_link(percent: int) -> Column:
     return 1 + F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) >= least
 
 
-def links_among(pairs: DataFrame, parts: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose overlaps, summed over the fragments, reach the threshold."""
+def sketches(parts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``sizes`` with ``held``, the n-grams of each text that other texts have too,
+    and ``bits``: for each place of a bitmap, whether an odd number of these fall there."""
+    words = [f"aggregate(filter(grams, g -> (g & 64) = {half}), 0L, (bits, g) -> bits ^ shiftleft(1L, cast(g & 63 AS int)))" for half in (0, 64)]
+    own = parts.select("class", "part", F.size("grams").alias("held"), *[F.expr(word).alias(f"w{i}") for i, word in enumerate(words)])
+    bits = [F.coalesce(F.max(F.when(F.col("part") == part, F.col(word))), F.lit(0)) for part in range(PARTS) for word in ("w0", "w1")]
+    return own.groupBy("class").agg(F.sum("held").alias("held"), F.array(*bits).alias("bits")).join(sizes, "class")
+
+
+def links_among(pairs: DataFrame, parts: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose overlaps, summed over the fragments, reach the threshold.
+
+    Two bitmaps differ in no more places than the texts in n-grams, so they give the
+    most that a pair can share. Pairs that cannot reach the threshold, such as the
+    many texts that have one passage in common, go before any n-gram is looked at."""
+    for side in "ab":
+        pairs = pairs.join(described.select(F.col("class").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("size", "held", "bits")]), side)
+    differing = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    least = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
+    pairs = pairs.where(F.col("held_a") + F.col("held_b") - differing >= 2 * least).select("a", "b", least.alias("least"))
     left = parts.select(F.col("class").alias("a"), "part", F.col("grams").alias("left"))
     right = parts.select(F.col("class").alias("b"), "part", F.col("grams").alias("right"))
-    partial = pairs.join(left, "a").join(right, ["b", "part"]).select("a", "b", F.size(F.array_intersect("left", "right")).alias("common"))
-    summed = partial.groupBy("a", "b").agg(F.sum("common").alias("common"))
-    one = sizes.select(F.col("class").alias("a"), F.col("size").alias("size_a"))
-    two = sizes.select(F.col("class").alias("b"), F.col("size").alias("size_b"))
-    union = F.col("size_a") + F.col("size_b") - F.col("common")
-    return summed.join(one, "a").join(two, "b").where(100 * F.col("common") >= percent * union).select("a", "b")
+    partial = pairs.join(left, "a").join(right, ["b", "part"]).select("a", "b", "least", F.size(F.array_intersect("left", "right")).alias("common"))
+    return partial.groupBy("a", "b", "least").agg(F.sum("common").alias("common")).where("common >= least").select("a", "b")
 
 
 def similar_groups(
@@ -214,6 +228,7 @@ def similar_groups(
     part = F.pmod(F.xxhash64("gram"), F.lit(PARTS)).alias("part")
     parts = work.stored(entries.groupBy("class", part).agg(F.collect_list("gram").alias("grams")))
     rare = work.stored(rare_entries(parts, sizes, percent))
+    described = work.stored(sketches(parts, sizes))
 
     roots = links = None
     compared_all = False
@@ -238,7 +253,7 @@ def similar_groups(
             two = lists.select("gram", *[F.col(f"best.{c}").alias(f"{c}_b") for c in ("class", "size", "place", "root")])
             both = one.join(two, "gram").where((F.col("root_a") != F.col("root_b")) & may_link(percent))
         pairs = both.select(F.least("class_a", "class_b").alias("a"), F.greatest("class_a", "class_b").alias("b")).distinct()
-        new = work.stored(links_among(pairs, parts, sizes, percent))
+        new = work.stored(links_among(pairs, parts, described, percent))
         links = new if links is None else links.unionByName(new)
         roots = linked_groups(links)
     work.clear()
