@@ -124,11 +124,11 @@ def likely_passages(texts: DataFrame, weighed: DataFrame, least: float) -> DataF
     marks = weighed.where("mark").select("term", "template", "length", "needed", (F.col("w") * F.col("w")).alias("share"))
     marked = [row["term"] for row in marks.select("term").distinct().collect()]
     places = F.filter(F.transform(terms(F.col("text")), lambda term, at: F.struct(at.alias("at"), term.alias("term"))), lambda hit: hit["term"].isin(marked))
-    held = stored(texts.select("row", F.xxhash64("row").alias("key"), places.alias("hits")).where(F.size("hits") > 0))
-    own = held.select("key", F.explode(F.array_distinct("hits.term")).alias("term")).join(F.broadcast(marks), "term")
-    worth = stored(own.groupBy("key", "template", "needed").agg(F.sum("share").alias("share")).where(F.col("share") >= F.col("needed")).select("key", "template"))
+    held = stored(texts.select("row", places.alias("hits")).where(F.size("hits") > 0))
+    own = held.select("row", F.explode(F.array_distinct("hits.term")).alias("term")).join(F.broadcast(marks), "term")
+    worth = stored(own.groupBy("row", "template", "needed").agg(F.sum("share").alias("share")).where(F.col("share") >= F.col("needed")).select("row", "template"))
 
-    hits = held.join(worth, "key").select("row", "template", F.inline("hits")).join(F.broadcast(marks), ["template", "term"])
+    hits = held.join(worth, "row").select("row", "template", F.inline("hits")).join(F.broadcast(marks), ["template", "term"])
     # Every passage lies in two neighbouring blocks as long as the template.
     block = F.floor(F.col("at") / F.col("length"))
     hits = hits.withColumn("block", F.explode(F.sequence(F.greatest(block - 1, F.lit(0)), block)))
@@ -178,11 +178,13 @@ def scan_licences(files: DataFrame, id_col: str = "id", path_col: str = "path",
     repeated.
     """
     texts = files.select(F.col(id_col).alias("id"), F.col(path_col).alias("path"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    key = F.struct("id", "path", F.xxhash64("text").alias("text")).alias("row")
+    # Rows are told apart by a hash; equal rows have one answer.
+    key = F.xxhash64("id", "path", "text").alias("row")
     known = usual_templates(files.sparkSession) if templates is None else templates
     own = stored(matched_licences(texts.select(key, "text"), known, least))
-    directory = F.regexp_replace("row.path", "/?[^/]*$", "")
-    holders = own.where(F.col("row.path").rlike(LICENCE_FILE)).groupBy(directory.alias("directory")).agg(F.max("own").alias("above"))
+    directory = F.regexp_replace("path", "/?[^/]*$", "")
+    licence_files = texts.where(F.col("path").rlike(LICENCE_FILE)).select(key, directory.alias("directory"))
+    holders = licence_files.join(own, "row").groupBy("directory").agg(F.max("own").alias("above"))
 
     # Every directory above a file, joined to those that hold a licence.
     paths = texts.select(F.regexp_replace("path", "/?[^/]*$", "").alias("of")).where("of is not null").distinct()
@@ -193,7 +195,7 @@ def scan_licences(files: DataFrame, id_col: str = "id", path_col: str = "path",
 
     keyed = texts.select("id", "path", key, F.regexp_replace("path", "/?[^/]*$", "").alias("folder"))
     own = own.withColumnRenamed("row", "own_row")
-    result = keyed.join(own, F.col("row").eqNullSafe(F.col("own_row")), "left").join(stored(nearest), F.col("folder") == F.col("of"), "left")
+    result = keyed.join(own, F.col("row") == F.col("own_row"), "left").join(stored(nearest), F.col("folder") == F.col("of"), "left")
     found = F.coalesce("own", "nearest.above")
     source = F.when(F.col("own").isNull(), F.col("nearest.directory"))
     return result.select("id", "path", found["licence"].alias("licence"), found["similarity"].alias("similarity"), source.alias("inherited_from"))
