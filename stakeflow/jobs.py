@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeflow import session
-from stakeflow.operators import allocation, approx, balance, cleaning, graph, marts, matching, quality, reports
+from stakeflow.operators import allocation, approx, balance, cleaning, graph, marts, matching, quality, reconcile, reports
 from stakeflow.plans import refresh
 from stakeflow.plans.sharing import build_named_marts, describe_named_tables, load_named_tables, publish_tables
 from stakeflow.sources import csv as csv_source
@@ -263,6 +263,11 @@ def reserve_share_shift(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.reserve_share_shift(_reserves_mart(spark, source_dir))
 
 
+def reconcile_investment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each year's investment goes, and what faulty stakes lose or count twice."""
+    return reconcile.reconcile_investment_totals(_t(spark, source_dir, INVESTMENTS), _t(spark, source_dir, STAKES))
+
+
 def reserve_share_shift_by_block(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each block contributed to the private reserve share's change from 2016 to 2024."""
     return reports.reserve_share_shift_by_block(_t(spark, source_dir, RESERVES), _t(spark, source_dir, STAKES))
