@@ -51,8 +51,8 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
     plan = mixing.sampled_copies(table(spark, source_dir, "documents"))
-    rows = plan.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
-    return rows.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "copies")
+    rows = plan.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows"))).withColumn("copies", mixing.copies_of_row(F.col("row")))
+    return rows.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:

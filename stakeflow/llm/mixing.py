@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakeflow.llm.common import free_name, stored
+from stakeflow.llm.common import stored
 from stakeflow.llm.totals import running_totals
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Expected copies are summed as fixed-point numbers, which add up alike in any order.
-COPIES = "decimal(20,12)"
+COPIES = "decimal(23,12)"
 
 
 def word_count(text: Column) -> Column:
@@ -57,8 +57,8 @@ def sampled_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     n_rows.
 
     Rows that are equal in id, source and size are one row here, with their
-    number as ``n_rows``; the mix takes each of them ``copies`` times, and
-    ``source_size`` counts them all. Null texts have size 0. Documents of
+    number as ``n_rows``; ``copies`` and ``taken`` are for all of them together
+    (``copies_of_row`` tells the share of each), and ``source_size`` counts them all. Null texts have size 0. Documents of
     sources without words are not taken. Null ids and null sources are values
     like any other. An empty table gives an empty result.
     """
@@ -71,7 +71,7 @@ def sampled_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     targets = source_targets(sources, most)
     targets = targets.withColumnRenamed("source", "of")
     expected = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0)
-    weighed = sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn("expected", expected.cast(COPIES))
+    weighed = sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn("expected", (expected * F.col("n_rows")).cast(COPIES))
     summed = running_totals(weighed, "source", [F.col("size"), F.col("id").asc_nulls_first()], "expected", "until")
     offset = (F.pmod(F.xxhash64(F.lit(seed), F.coalesce("source", F.lit(""))), F.lit(1_000_000)) / 1_000_000).cast(COPIES)
     copies = F.floor(F.col("until") + offset) - F.floor(F.col("until") - F.col("expected") + offset)
@@ -80,13 +80,29 @@ def sampled_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
 
 
+def copies_of_row(number: Column) -> Column:
+    """How many of the ``copies`` of ``n_rows`` equal rows fall to the one with this
+    number, from 1."""
+    copies, rows = F.col("copies"), F.col("n_rows")
+    return (F.floor(copies / rows) + F.when(number <= copies % rows, 1).otherwise(0)).cast("long")
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", most: int = 3, seed: int = 1) -> DataFrame:
     """The mix itself: each row of ``docs``, unchanged, as often as
-    ``sampled_copies`` says."""
+    ``sampled_copies`` says. Copies of equal rows are spread evenly over them."""
     plan = sampled_copies(docs, id_col, text_col, source_col, most, seed).where("copies > 0")
-    count = free_name(docs, "copies")
-    plan = plan.select(F.struct("id", "source", "size").alias("key"), F.col("copies").alias(count))
+    # Stored, so that the join below can split a document that very many rows repeat.
+    plan = stored(plan.select(F.struct("id", "source", "size").alias("of"), "copies", "n_rows"))
     key = F.struct(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
-    same = [key[c].eqNullSafe(plan["key"][c]) for c in ("id", "source", "size")]
-    taken = docs.join(plan, same[0] & same[1] & same[2]).withColumn(free_name(docs, "copy"), F.explode(F.sequence(F.lit(1), F.col(count))))
-    return taken.select(*[docs[c] for c in docs.columns])
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"), F.xxhash64(text_col).alias("digest"), F.monotonically_increasing_id().alias("place"))
+
+    def planned(part: DataFrame) -> DataFrame:
+        same = [F.col(f"key.{c}").eqNullSafe(F.col(f"of.{c}")) for c in ("id", "source", "size")]
+        return rows.join(part, same[0] & same[1] & same[2]).drop("of")
+
+    taken = planned(plan.where("n_rows = 1")).select("row", "copies")
+    repeated = plan.where("n_rows > 1")
+    if not repeated.isEmpty():
+        numbered = running_totals(planned(repeated).withColumn("one", F.lit(1)), "key", ["digest", "place"], "one", "number")
+        taken = taken.unionByName(numbered.select("row", copies_of_row(F.col("number")).alias("copies")).where("copies > 0"))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")

@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stakeflow.llm import bpe, lines, mixing, rules, shingles, similarity, tokens
@@ -206,7 +207,24 @@ def test_mix_of_equal_rows(spark):
     docs = spark.createDataFrame(rows, DOCS)
     plan = {r.id: r for r in mixing.sampled_copies(docs).collect()}
     assert plan[1].n_rows == 4 and plan[1].source_size == 8
-    assert mixing.mix_sources(docs).count() == 4 * plan[1].copies + plan[None].copies
+    assert mixing.mix_sources(docs).count() == plan[1].copies + plan[None].copies
+
+
+def test_equal_rows_reach_their_target(spark):
+    """Equal rows share their copies out instead of all being taken alike."""
+    rows = [(i, "w " * 100, "en", s, 0) for i, s in enumerate("abc") for _ in range(50)] + [(0, "v " * 100, "en", "a", 0)]
+    docs = spark.createDataFrame(rows, DOCS).repartition(4)
+    plan = {r.source: r for r in mixing.sampled_copies(docs).collect()}
+    mixed = mixing.mix_sources(docs)
+    assert mixed.columns == docs.columns
+    taken = {r.source: 100 * r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert taken == {s: r.taken for s, r in plan.items()}
+    assert all(abs(taken[s] - r.target) <= 100 for s, r in plan.items())
+    number = F.explode(F.sequence(F.lit(1), "n_rows"))
+    shares = mixing.sampled_copies(docs).withColumn("number", number).select("source", mixing.copies_of_row(F.col("number")).alias("copies")).collect()
+    for source, row in plan.items():
+        own = [r.copies for r in shares if r.source == source]
+        assert sum(own) == row.copies and max(own) - min(own) <= 1 and max(own) <= 3
 
 
 def test_text_counts():
