@@ -87,14 +87,16 @@ def contexts(text: str, start: int, end: int) -> list[str]:
 def tokens_in_patterns(text: str, spans: list[tuple[int, int]], patterns: set[str], lasts: set[str]) -> Iterator[tuple[int, int, str]]:
     """(start, end, pattern) of all tokens that touch no span and stand in one of
     ``patterns``; ``lasts`` are the words right before the place of the token."""
-    last = ""
+    last, taken, at = "", sorted(spans), 0
     for match in TOKEN.finditer(text):
         token = match[0]
         # Marks cut off the token's beginning, and the end of a very long word, are words before it too.
         if last in lasts or token[0] in TRIMMED or len(last) >= 40:
             start = match.start() + len(token) - len(token.lstrip(TRIMMED))
             end = match.end() - len(token) + len(token.rstrip(TRIMMED))
-            if start < end and not any(a < end and start < b for a, b in spans):
+            while at < len(taken) and taken[at][1] <= start:
+                at += 1
+            if start < end and not (at < len(taken) and taken[at][0] < end):
                 yield from ((start, end, p) for p in contexts(text, start, end) if p in patterns)
         last = (token.lower().translate(ZEROS).split() or [last])[-1]
 
@@ -146,7 +148,8 @@ def sure_patterns(mentions: DataFrame, rounds: int, least_values: int, least_sco
 
 def marked_tokens(found: DataFrame, patterns: DataFrame, least_score: float) -> DataFrame:
     """row, start, end and kind of the tokens outside all spans that stand in a
-    pattern which is still sure when every token in it counts."""
+    pattern which is still sure when every token in it counts. Tokens without any
+    digit or @ count against a pattern, but are ordinary words and not marked."""
     held = {r.pattern for r in patterns.select("pattern").collect()}
     lasts = {p.split(" _")[0].split(" ")[-1] for p in held}
 
@@ -166,7 +169,9 @@ def marked_tokens(found: DataFrame, patterns: DataFrame, least_score: float) ->
     tokens = stored(source.mapInArrow(search, "row long, start int, end int, pattern string, value string, new boolean"))
     added = tokens.where("new").groupBy("pattern").agg(F.count_distinct("value").alias("more"))
     sure = patterns.join(added, "pattern", "left").where(F.col("total") / (F.col("values") + F.coalesce("more", F.lit(0))) >= least_score)
-    return tokens.join(sure.select("pattern", "kind"), "pattern").groupBy("row", "start", "end").agg(F.min("kind").alias("kind"))
+    # Stored, so that the join can split a pattern that very many texts have.
+    sure = stored(sure.select("pattern", "kind"))
+    return tokens.where(F.col("value").rlike("[0-9@]")).join(sure, "pattern").groupBy("row", "start", "end").agg(F.min("kind").alias("kind"))
 
 
 def personal_spans(

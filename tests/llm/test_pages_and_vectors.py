@@ -85,6 +85,20 @@ def test_context_finds_identifiers_of_any_form(spark):
     assert added == {100 + i: [("email", 20, 20 + len(value))] for i, value in enumerate(unseen)}
 
 
+def test_context_leaves_ordinary_words(spark):
+    """A word stands where invented mail addresses usually stand."""
+    rows = [(i, f"word{i} please write to user{i}@mail.example soon") for i in range(40)] + [(100, "please write to me soon"), (101, "please write to X-77 soon")]
+    got = personal.personal_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: [tuple(s) for s in r.added] for r in got if r.added} == {101: [("email", 16, 20)]}
+
+
+def test_tokens_beside_overlapping_spans():
+    text = "to a1 to b2 to c3 to d4 to e5"
+    places = lambda spans: [text[a:b] for a, b, _ in personal.tokens_in_patterns(text, spans, {"to _ to"}, {"to"})]
+    assert places([]) == ["a1", "b2", "c3", "d4"]
+    assert places([(15, 17), (3, 5), (3, 10)]) == ["d4"]
+
+
 def test_licences(spark):
     rows = [
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c/x.txt", "text"), (3, "a/b/LICENSE.txt", "Licensed under CC BY-NC 4.0."),
