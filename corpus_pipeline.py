@@ -5,43 +5,60 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeflow import session
 from stakeflow.llm import bpe, jobs, lines, mixing, rules, similarity
-from stakeflow.llm.common import stored
+from stakeflow.llm.common import free_name, stored
+
+
+def document_key() -> Column:
+    """Tells documents apart that have no id or share one. Smaller ids come first, none last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.xxhash64("text").alias("text"))
+
+
+def without(docs: DataFrame, key: str, gone: DataFrame) -> DataFrame:
+    """``docs`` but for the rows whose ``key`` is an ``id`` in ``gone``, and without that column."""
+    gone = gone.select(F.col("id").alias("gone")).distinct()
+    return docs.join(gone, docs[key] == gone["gone"], "left_anti").drop(key)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that the quality rules accept."""
-    statistics = stored(rules.document_statistics(docs))
-    judged = rules.judge_quality(statistics, jobs.table(spark, source_dir, "labels"))
-    rejected = judged.where(~F.col("kept")).select(F.col("id").alias("rejected")).distinct()
-    return docs.join(rejected, docs["doc_id"] == rejected["rejected"], "left_anti")
+    """Documents that the quality rules accept. Each text is judged by itself, also
+    if its document has no id or shares one; null and empty texts go."""
+    key = free_name(docs, "key")
+    docs = docs.withColumn(key, document_key())
+    statistics = stored(rules.document_statistics(docs, key))
+    judged = rules.judge_quality(statistics, jobs.table(spark, source_dir, "labels"), id_col="id.doc_id")
+    return without(docs, key, judged.where(~F.col("kept")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents without the lines that an earlier document has."""
+    """Documents without the lines that an earlier document has. A document that
+    loses all its lines stays, with an empty text, as do null texts."""
     return lines.drop_repeated_lines(docs).select(docs.columns)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest id. Equal rows
-    are one document; other documents without an id all stay."""
-    grouped = similarity.similar_groups(docs)
-    copies = grouped.where(F.col("id") != F.col("component_id")).select(F.col("id").alias("copy")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti").dropDuplicates(["doc_id", "text"])
+    """Of each group of near copies the document with the smallest id; one without
+    an id only stays if no other has one. Rows equal in id and text are one
+    document. Texts without words are nobody's copies."""
+    key = free_name(docs, "key")
+    docs = docs.withColumn(key, document_key())
+    grouped = similarity.similar_groups(docs, key)
+    return without(docs, key, grouped.where(F.col("id") != F.col("component_id"))).dropDuplicates(["doc_id", "text"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents as often as the mix of the sources takes them."""
+    """Documents as often as the mix of the sources takes them; those
+    without words cost nothing and may come along."""
     return mixing.mix_sources(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """doc_id, ids (packed token ids), n_tokens and text (what the ids decode to)
-    of every document."""
+    of every document. A null text is encoded as an empty one."""
     file = jobs.tokenizer_file("word_bpe_49k.json")
     decoded = bpe.decode_documents(bpe.encode_documents(docs, file), file)
     return decoded.select(F.col("id").alias("doc_id"), "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "text")

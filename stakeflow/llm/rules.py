@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakeflow.llm.common import SPACES, rows_of
+from stakeflow.llm.common import SPACES, rows_of, stored
 
 SYMBOLS = "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_digits", "n_marks")
@@ -193,24 +193,29 @@ def first_rule(rules: list[Rule]) -> Column:
     return chosen
 
 
-def judge_quality(statistics: DataFrame, labels: DataFrame, label_id: str = "doc_id", label: str = "quality", most_labelled: int = 20_000) -> DataFrame:
+def judge_quality(
+    statistics: DataFrame, labels: DataFrame, label_id: str = "doc_id", label: str = "quality", most_labelled: int = 20_000, id_col: str = "id"
+) -> DataFrame:
     """``statistics`` with ``base_failed``, ``rule`` (the first learned rule met)
     and ``kept``.
 
     The rules are learned from the labelled documents that pass the base rule: at
-    most ``most_labelled`` of them, chosen by a hash of the id. They then judge
-    every document. Labels that are null, or whose id has no document, are left
-    out. ``statistics`` is read twice, so it should be a stored table.
+    most ``most_labelled`` of them, chosen by a hash of the id (``id_col`` of
+    ``statistics``, which may be a field of a struct). They then judge every
+    document. Labels that are null, or whose id has no document, are left out.
+    Repeated rows are judged alike; an empty table gives an empty result.
+    ``statistics`` is read twice, so it should be a stored table.
     """
     known = labels.where(F.col(label).isNotNull()).select(F.col(label_id).alias("labelled"), (F.col(label) == 0).alias("bad"))
     sample = (
         statistics.where(~base_failed())
-        .join(known, F.col("id") == F.col("labelled"))
-        .select(*[c.alias(n) for n, c in features().items()], "bad", F.xxhash64("id").alias("draw"), "id")
-        .orderBy("draw", "id", "bad")
+        .join(known, F.col(id_col) == F.col("labelled"))
+        .select(*[c.alias(n) for n, c in features().items()], "bad", F.xxhash64("labelled").alias("draw"), "labelled")
+        .orderBy("draw", "labelled", "bad", *features())
         .limit(most_labelled)
-        .toPandas()
     )
+    # Stored first: otherwise every task would send that many rows to the driver.
+    sample = stored(sample).orderBy("draw", "labelled", "bad", *features()).toPandas()
     table = {name: sample[name].to_numpy(float) for name in features()}
     rules = learn_rules(table, sample["bad"].to_numpy(bool))
     return statistics.withColumns({"base_failed": base_failed(), "rule": first_rule(rules)}).withColumn(

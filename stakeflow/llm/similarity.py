@@ -262,6 +262,7 @@ def similar_groups(
         grouped = measured.withColumn("root", F.col("class"))
     else:
         grouped = measured.join(roots, measured["class"] == roots["item"], "left").withColumn("root", F.coalesce("root", "class"))
-    smallest = grouped.where("size > 0").groupBy("root").agg(F.min("id").alias("smallest"))
+    # Stored, so that the join below can split a group that very many documents are in.
+    smallest = stored(grouped.where("size > 0").groupBy("root").agg(F.min("id").alias("smallest")))
     joined = grouped.join(smallest.withColumnRenamed("root", "of"), (F.col("root") == F.col("of")) & (F.col("size") > 0), "left")
     return joined.select("id", F.col("size").alias("n_shingles"), "class", F.coalesce("smallest", "id").alias("component_id"))
