@@ -207,15 +207,16 @@ def judge_quality(
     ``statistics`` is read twice, so it should be a stored table.
     """
     known = labels.where(F.col(label).isNotNull()).select(F.col(label_id).alias("labelled"), (F.col(label) == 0).alias("bad"))
-    sample = (
+    labelled = stored(
         statistics.where(~base_failed())
         .join(known, F.col(id_col) == F.col("labelled"))
         .select(*[c.alias(n) for n, c in features().items()], "bad", F.xxhash64("labelled").alias("draw"), "labelled")
-        .orderBy("draw", "labelled", "bad", *features())
-        .limit(most_labelled)
     )
-    # Stored first: otherwise every task would send that many rows to the driver.
-    sample = stored(sample).orderBy("draw", "labelled", "bad", *features()).toPandas()
+    # Hashes are spread evenly, so the smallest ones lie below this value. Without it
+    # every task would send ``most_labelled`` rows to the driver.
+    share = min(1.0, 1.1 * most_labelled / max(1, labelled.count()))
+    below = min(int(share * 2**64) - 2**63, 2**63 - 1)
+    sample = labelled.where(F.col("draw") <= below).orderBy("draw", "labelled", "bad", *features()).limit(most_labelled).toPandas()
     table = {name: sample[name].to_numpy(float) for name in features()}
     rules = learn_rules(table, sample["bad"].to_numpy(bool))
     return statistics.withColumns({"base_failed": base_failed(), "rule": first_rule(rules)}).withColumn(
