@@ -351,6 +351,12 @@ def block_year_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return balance.block_year_panel(*facts)
 
 
+def investment_per_barrel_added(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each owner class has invested since 2015 per barrel added to its reserves."""
+    facts = [_t(spark, source_dir, t) for t in (INVESTMENTS, RESERVES, PRODUCTION, STAKES)]
+    return balance.investment_per_barrel_added(*facts)
+
+
 def production_decline_by_block(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fitted yearly decline of each block's oil output and the rate of the year ahead."""
     return balance.production_decline_by_block(_t(spark, source_dir, PRODUCTION))

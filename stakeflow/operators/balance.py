@@ -65,6 +65,91 @@ def reserve_replacement_rate(
     )
 
 
+def investment_per_barrel_added(
+    investments: DataFrame,
+    reserves: DataFrame,
+    production: DataFrame,
+    stakes: DataFrame,
+    first_year: int = 2015,
+    last_year: int = 2024,
+    schema: StakeSchema = STAKES,
+) -> DataFrame:
+    """What each owner class invested since ``first_year`` for every barrel of oil
+    that it added to its reserves since then.
+
+    Oil added is the change of the closing reserves since the year before
+    ``first_year``, plus the oil produced meanwhile. One row per class and year with
+    closing reserves; the price is NULL unless oil was added."""
+    none = F.lit(None).cast("double")
+
+    def by_class(facts: DataFrame, name: str, measure: Column) -> DataFrame:
+        totals = allocated_totals(facts, stakes, group_by={"year": F.col("year")}, measures={name: measure}, schema=schema)
+        others = [none.alias(c) for c in ("spent", "held", "produced") if c != name]
+        return totals.select("year", "operator_class", name, *others, F.lit(name == "held").alias("closed"))
+
+    spent = by_class(positive_investments(investments).withColumn("year", F.col("ano")), "spent", F.col("ejercido"))
+    held = by_class(closing_reserves(reserves), "held", F.col("petroleo_mmb"))
+    produced = by_class(latest_production(production).withColumn("year", F.year("fecha").cast("bigint")), "produced", produced_volume())
+    # From here on there is one row per year and class.
+    measures = [F.sum(c).alias(c) for c in ("spent", "held", "produced")]
+    years = spent.unionByName(held).unionByName(produced).groupBy("year", "operator_class").agg(*measures, F.bool_or("closed").alias("closed"))
+    years = years.where(F.col("year").between(first_year - 1, last_year))
+    within = F.col("year") >= first_year
+    until = Window.partitionBy("operator_class").orderBy("year")
+
+    def since(measure: str) -> Column:
+        return F.coalesce(F.sum(F.when(within, F.col(measure))).over(until), F.lit(0.0))
+
+    before = F.max(F.when(~within, F.col("held"))).over(until)
+    table = years.select(
+        "year", "operator_class", "closed", since("spent").alias("invested_mmusd"), (F.col("held") - before + since("produced")).alias("oil_added_mmb")
+    )
+    price = F.when(positive_measure("oil_added_mmb"), F.col("invested_mmusd") / F.col("oil_added_mmb"))
+    return table.where(within & F.col("closed")).select("year", "operator_class", "invested_mmusd", "oil_added_mmb", price.alias("usd_per_barrel"))
+
+
+# The same result in plain SQL over the source tables.
+INVESTMENT_PER_BARREL_ADDED_SQL = """
+WITH holders AS (
+    SELECT bloque, interes_de_participacion AS stake,
+           CASE WHEN lower(trim(empresa)) LIKE '%pemex%' THEN 'PEMEX' ELSE 'Private company' END AS class
+    FROM empresas_participantes WHERE interes_de_participacion IS NOT NULL
+),
+closing AS (
+    SELECT bloque, year(fecha - INTERVAL 1 DAY) AS year, petroleo_mmb AS amount
+    FROM reservas_detalle WHERE categoria = '2P' AND fecha IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY bloque, campo, year(fecha - INTERVAL 1 DAY)
+        ORDER BY fecha DESC, fecha_publicacion DESC NULLS LAST, petroleo_mmb DESC NULLS LAST) = 1
+),
+monthly AS (
+    SELECT bloque, year(fecha) AS year, aceite_mbd * day(last_day(fecha)) / 1000 AS amount
+    FROM produccion_detalle
+    QUALIFY row_number() OVER (
+        PARTITION BY fecha, bloque, campo ORDER BY fecha_publicacion DESC NULLS LAST, aceite_mbd DESC NULLS LAST) = 1
+),
+facts AS (
+    SELECT 'spent' AS kind, bloque, ano AS year, ejercido AS amount FROM inversion_detalle WHERE ejercido > 0 AND NOT isnan(ejercido)
+    UNION ALL SELECT 'held', * FROM closing
+    UNION ALL SELECT 'produced', * FROM monthly
+),
+yearly AS (
+    SELECT kind, year, coalesce(class, 'PEMEX') AS class, sum(amount * coalesce(stake, 1)) AS amount
+    FROM facts LEFT JOIN holders USING (bloque) GROUP BY ALL
+),
+added AS (
+    SELECT h.year, h.class,
+           coalesce((SELECT sum(amount) FROM yearly s WHERE s.kind = 'spent' AND s.class = h.class AND s.year BETWEEN 2015 AND h.year), 0) AS invested,
+           h.amount - (SELECT sum(amount) FROM yearly b WHERE b.kind = 'held' AND b.class = h.class AND b.year = 2014)
+           + coalesce((SELECT sum(amount) FROM yearly p WHERE p.kind = 'produced' AND p.class = h.class AND p.year BETWEEN 2015 AND h.year), 0) AS oil
+    FROM yearly h WHERE h.kind = 'held' AND h.year BETWEEN 2015 AND 2024
+)
+SELECT year, class AS operator_class, invested AS invested_mmusd, oil AS oil_added_mmb,
+       CASE WHEN oil > 0 AND NOT isnan(oil) THEN invested / oil END AS usd_per_barrel
+FROM added
+"""
+
+
 def block_year_panel(
     investments: DataFrame, reserves: DataFrame, production: DataFrame, stakes: DataFrame, schema: StakeSchema = STAKES
 ) -> DataFrame:

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from stakeflow import jobs
-from stakeflow.operators import approx, cleaning, marts, matching, quality, reports
+from stakeflow.operators import approx, balance, cleaning, marts, matching, quality, reports
 from stakeflow.sources import tables
 from tests.compare import bag_difference
 
@@ -46,6 +46,7 @@ CASES = {
     "stake_csv_roundtrip": tables.STAKE_CSV_ROUNDTRIP_SQL,
     "production_by_company": marts.PRODUCTION_BY_COMPANY_SQL,
     "budget_execution_by_class": marts.BUDGET_EXECUTION_BY_CLASS_SQL,
+    "investment_per_barrel_added": balance.INVESTMENT_PER_BARREL_ADDED_SQL,
 }
 
 
