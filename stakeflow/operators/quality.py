@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stakeflow.functions.ownership import is_state, owner_class, positive_measure
 from stakeflow.functions.text import clean_name, normalized_key, sql_clean_name, sql_strip
 from stakeflow.sources.tables import SOURCE_SCHEMAS
+from stakeflow.sources.workbooks import cell_value
 from stakeflow.operators.allocation import STAKES, StakeSchema, owned_blocks, valid_stakes
 from stakeflow.operators.marts import RESERVE_CATEGORY, positive_investments
 
@@ -443,6 +444,19 @@ FROM ({BLOCK_OWNERSHIP_PROFILE_SQL}) GROUP BY mix
 """
 
 
+def workbook_sheet_profile(cells: DataFrame) -> DataFrame:
+    """Extent and health of every sheet, to notice a delivery that changed its
+    shape: rows below the header, columns, stored cells, and of those the ones that
+    read as missing and the ones that hold an error."""
+    return cells.groupBy("file_name", "sheet_no", "sheet").agg(
+        F.max("row_no").alias("n_rows"),
+        (F.max("col_no") + 1).alias("n_columns"),
+        F.count(F.lit(1)).alias("n_cells"),
+        F.count_if(cell_value().isNull()).alias("n_missing"),
+        F.count_if(F.col("value_type") == "e").alias("n_errors"),
+    )
+
+
 def _null_count_sql(table: str, columns: list[str]) -> str:
     return " UNION ALL ".join(
         f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS total_rows, "
