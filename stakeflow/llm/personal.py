@@ -34,7 +34,9 @@ IDENTIFIER = re.compile(r"[0-9]{4}|@")
 LONGEST = 64
 TRIMMED = ".,;:!?()[]{}<>\"'|"
 TOKEN = re.compile(f"[^{SPACES}]+")
-ZEROS = str.maketrans("123456789", "0" * 9)
+DIGIT = re.compile("[1-9]")
+LONG_GAP = re.compile(f"[{SPACES}]{{16}}")
+OTHER_SPACE = re.compile(f"[^\\S{SPACES}]")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -76,29 +78,54 @@ def other_identifiers(text: str, spans: list[tuple[str, int, int]]) -> Iterator[
             yield start, end
 
 
+def plain_word(word: str) -> str:
+    """The word in lower case, with 0 for every digit."""
+    return DIGIT.sub("0", word.lower())
+
+
 def contexts(text: str, start: int, end: int) -> list[str]:
     """Lexical patterns around a span: the two words before it, and one on each side."""
-    before = [re.sub("[0-9]", "0", w.lower()) for w in text[max(0, start - 80) : start].split()[-2:]]
-    after = [re.sub("[0-9]", "0", w.lower()) for w in text[end : end + 40].split()[:1]]
+    before = [plain_word(w) for w in text[max(0, start - 80) : start].rsplit(None, 2)[-2:]]
+    after = [plain_word(w) for w in text[end : end + 40].split(None, 1)[:1]]
     found = [" ".join(before) + " _"] if len(before) == 2 else []
     return found + ([f"{before[-1]} _ {after[0]}"] if before and after else [])
 
 
+def may_stand(i: int, tokens: list[str], words: list[str], patterns: set[str]) -> bool:
+    """Whether ``contexts`` may give one of ``patterns`` for a token of a text without
+    long gaps. Long words, which it cuts, and marks before the token are left to it."""
+    token, before, after = tokens[i], words[max(0, i - 2) : i], words[i + 1 : i + 2]
+    if token[0] in TRIMMED or max(map(len, (token, *before, *after))) > 20:
+        return True
+    after = [token[len(token.rstrip(TRIMMED)) :]] if token[-1] in TRIMMED else after
+    return " ".join(before) + " _" in patterns or bool(before and after) and f"{before[-1]} _ {after[0]}" in patterns
+
+
 def tokens_in_patterns(text: str, spans: list[tuple[int, int]], patterns: set[str], lasts: set[str]) -> Iterator[tuple[int, int, str]]:
     """(start, end, pattern) of all tokens that touch no span and stand in one of
     ``patterns``; ``lasts`` are the words right before the place of the token."""
-    last, taken, at = "", sorted(spans), 0
-    for match in TOKEN.finditer(text):
-        token = match[0]
-        # Marks cut off the token's beginning, and the end of a very long word, are words before it too.
-        if last in lasts or token[0] in TRIMMED or len(last) >= 40:
-            start = match.start() + len(token) - len(token.lstrip(TRIMMED))
-            end = match.end() - len(token) + len(token.rstrip(TRIMMED))
-            while at < len(taken) and taken[at][1] <= start:
-                at += 1
-            if start < end and not (at < len(taken) and taken[at][0] < end):
-                yield from ((start, end, p) for p in contexts(text, start, end) if p in patterns)
-        last = (token.lower().translate(ZEROS).split() or [last])[-1]
+    taken, at = sorted(spans), 0
+    if OTHER_SPACE.search(text):
+        # A token with white space of other kinds is several words, or none.
+        tokens, last = TOKEN.findall(text), ""
+        words = [last := (plain_word(token).split() or [last])[-1] for token in tokens]
+    else:
+        tokens, words = text.split(), plain_word(text).split()
+    # Marks cut off the token's beginning, and the end of a very long word, are words before it too.
+    places = [i for i, (last, token) in enumerate(zip(["", *words], tokens)) if last in lasts or token[0] in TRIMMED or len(last) >= 40]
+    if not OTHER_SPACE.search(text) and not LONG_GAP.search(text):
+        places = [i for i in places if may_stand(i, tokens, words, patterns)]
+    if not places:
+        return
+    starts = [match.start() for match in TOKEN.finditer(text)]
+    for i in places:
+        token = tokens[i]
+        start = starts[i] + len(token) - len(token.lstrip(TRIMMED))
+        end = starts[i] + len(token.rstrip(TRIMMED))
+        while at < len(taken) and taken[at][1] <= start:
+            at += 1
+        if start < end and not (at < len(taken) and taken[at][0] < end):
+            yield from ((start, end, p) for p in contexts(text, start, end) if p in patterns)
 
 
 SPAN = "struct<kind:string,start:int,end:int>"
