@@ -41,6 +41,14 @@ def test_nearest_blocks_equal_brute_force(spark):
     assert tuple(alone) == ("zzzzzzzzz", None, None, 0, 1, 0.0)
 
 
+def test_variants_of_keys_are_never_broadcast(spark, capsys):
+    """A small table of keys has hundreds of times as many variants."""
+    known = spark.createDataFrame([("abc", "abc", 1)], "norm string, first_stored string, stored long")
+    matching.nearest_keys(spark.createDataFrame([("abd",)], "norm string"), known).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [variant" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 @pytest.mark.parametrize("least", [0.3, 0.7])
 def test_similar_names_equal_brute_force(spark, least):
     """Invented companies; words are reordered, missing or of another legal form."""
