@@ -147,3 +147,13 @@ def test_hidden_names_are_listed_and_refused(spark, scratch):
     assert sorted(r.file_name for r in workbooks.scan_files(spark, scratch).collect()) == ["_a.xlsx", "b.xlsx"]
     with pytest.raises(ValueError, match="_a.xlsx"):
         workbooks.read_workbook_first_sheets(spark, scratch)
+
+
+def test_many_files_are_read_as_their_folder(spark, tmp_path):
+    for i in range(40):
+        (tmp_path / f"t {i}'é.csv").write_text(f"a,b\n{i},x\n")
+    paths = {str(i): f"{tmp_path}/t {i}'é.csv" for i in range(40)}
+    rows = csv_source.read_csv(spark, list(paths.values())[:35], "a int, b string")
+    assert sorted(r.a for r in rows.collect()) == list(range(35))
+    schemas = csv_source.infer_csv_schemas(spark, paths)
+    assert {s.simpleString() for s in schemas.values()} == {"struct<a:bigint,b:string>"} and len(schemas) == 40
