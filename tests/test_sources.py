@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakeflow.sources import csv as csv_source
-from stakeflow.sources import store, workbooks, xlsx
+from stakeflow.sources import fs, store, workbooks, xlsx
 from stakeflow.sources.tables import SOURCE_SCHEMAS, STAKES, load_csv_table
 from tests.xlsx_files import awkward_workbook, dated_workbook, simple_workbook
 
@@ -157,3 +157,27 @@ def test_many_files_are_read_as_their_folder(spark, tmp_path):
     assert sorted(r.a for r in rows.collect()) == list(range(35))
     schemas = csv_source.infer_csv_schemas(spark, paths)
     assert {s.simpleString() for s in schemas.values()} == {"struct<a:bigint,b:string>"} and len(schemas) == 40
+
+
+def test_listings_take_as_many_calls_for_many_files(spark, scratch, monkeypatch):
+    client = spark.sparkContext._gateway._gateway_client
+    send, calls = client.send_command, []
+
+    def counted(command, *args, **kwargs):
+        # Calls of methods start with c; released objects send commands at any time.
+        calls.extend([1] if command.startswith("c\n") else [])
+        return send(command, *args, **kwargs)
+
+    def listed(names):
+        folder = f"{scratch}/list{len(names)}"
+        os.makedirs(folder)
+        for name in names:
+            open(f"{folder}/{name}", "w").close()
+        calls.clear()
+        assert fs.list_names(spark, folder) == sorted(names) and not fs.has_folders(spark, folder)
+        return len(calls)
+
+    monkeypatch.setattr(client, "send_command", counted)
+    listed([])
+    assert listed(["Año, 1 %20.csv"]) == listed([f"t {n}.csv" for n in range(30)])
+    assert fs.has_folders(spark, scratch)
