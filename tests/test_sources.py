@@ -80,6 +80,19 @@ def test_csv_round_trip(spark, scratch):
     assert back == want
 
 
+def test_a_moved_file_takes_the_place_of_a_file_but_not_of_a_folder(spark, scratch):
+    for text in ("first", "second"):
+        fs.touch(spark, f"{scratch}/new", text)
+        fs.replace(spark, f"{scratch}/new", f"{scratch}/lake/a.csv")
+        assert fs.read_small_text(spark, f"{scratch}/lake/a.csv") == text
+    assert not fs.exists(spark, f"{scratch}/new")
+    fs.touch(spark, f"{scratch}/lake/b.csv/part-0", "rows")
+    fs.touch(spark, f"{scratch}/new", "third")
+    with pytest.raises(Exception):
+        fs.replace(spark, f"{scratch}/new", f"{scratch}/lake/b.csv")
+    assert fs.list_names(spark, f"{scratch}/lake/b.csv") == ["part-0"]
+
+
 def test_overwrite_replaces_rows_and_schema(spark, scratch):
     first = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
     store.save_table(first, scratch, "t")
