@@ -10,6 +10,7 @@ where each of them begins.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,13 @@ ENCODINGS = {
 BATCH_BYTES = 4 << 20
 
 
+@functools.lru_cache(maxsize=1)
+def word_encoder(config: str) -> WordEncoder:
+    """The encoder of this process. The tasks that a worker runs one after another
+    share it, and with it the words that it remembers."""
+    return WordEncoder(config)
+
+
 def write_token_files(
     docs: DataFrame,
     tokenizer_file: str,
@@ -57,7 +65,7 @@ def write_token_files(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).withColumn("tie", F.xxhash64("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(config), np.array([end_id], "<u4").tobytes()
+        encoder, end = word_encoder(config), np.array([end_id], "<u4").tobytes()
         part, at = TaskContext.get().partitionId(), 0
 
         def result(ids: list, lists: list[bytes], id_type: pa.DataType) -> pa.RecordBatch:

@@ -91,6 +91,14 @@ def test_token_files_hold_all_ids_in_order(spark, scratch, encoding):
     assert [start for start, *_ in got] == np.cumsum([0, *(n for _, _, n, _ in got)])[:-1].tolist() and all(n == len(ids) for *_, n, ids in got)
 
 
+def test_tasks_of_a_worker_share_the_words_they_remember():
+    with open(jobs.tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        config = file.read()
+    ids = token_files.word_encoder(config).encode(b"shared words")
+    assert b"shared" in token_files.word_encoder(config).words
+    assert token_files.word_encoder(config).encode(b"shared words") == ids
+
+
 def test_token_files_are_read_in_part(spark, scratch):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text number "), "id").alias("text"))
