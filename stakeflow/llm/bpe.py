@@ -35,6 +35,12 @@ BYTE_VALUES = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
 CACHED = 120_000
 #: The first character after the Latin letters that have no combining marks.
 BEYOND_LATIN = "\u0250"
+#: Bytes of UTF-8 text below this one are of characters up to U+00FF.
+BEYOND_LATIN_1 = 0xC4
+#: Cuts words into runs of letters, single digits and runs of other characters.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Characters at the end of a word that this pattern keeps together.
+ENDINGS = ",.;:!?"
 #: Size of a batch of results.
 BATCH_BYTES = 4 << 20
 
@@ -69,10 +75,12 @@ def edges(chunk: bytes) -> tuple[bytes, bytes, bytes | None]:
     return head, rest[: len(rest) - len(tail)], tail
 
 
-def latin_splitter(config: str) -> Callable[[str], list[str]] | None:
-    """Function that turns a Latin word into the pre-tokens that the model gets,
-    for tokenizers that put words in lower case and cut them by a pattern. The
-    tokenizer does the same, with much more bookkeeping. None for others."""
+def latin_splitter(config: str) -> tuple[Callable[[str], list[str]], dict[int, str], bool] | None:
+    """For tokenizers that put words in lower case and cut them by a pattern: a
+    function that cuts a lower-case Latin word, the letters that the model knows for
+    the characters of its pieces, and whether letters and ``ENDINGS`` are cut as
+    ``WORD_PATTERN`` does. The tokenizer does the same, with much more bookkeeping.
+    None for others."""
     parts = json.loads(config)
     steps = [s["type"] for s in (parts["normalizer"] or {}).get("normalizers", [])]
     cuts = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
@@ -80,10 +88,13 @@ def latin_splitter(config: str) -> Callable[[str], list[str]] | None:
         return None
     if not cuts[0]["invert"] or cuts[0]["behavior"] != "Removed" or cuts[1]["use_regex"] or cuts[1]["add_prefix_space"]:
         return None
-    find = regex.compile(cuts[0]["pattern"]["Regex"]).findall
+    pattern = cuts[0]["pattern"]["Regex"]
     as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     letters = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0x21, ord(BEYOND_LATIN))}
-    return lambda word: find(word.lower()) if word.isascii() else [p.translate(letters) for p in find(word.lower())]
+    # A special token may only be missed where no word of this kind can hold it.
+    special = [t["content"] for t in parts["added_tokens"]]
+    simple = pattern == WORD_PATTERN and all(any(not c.isalpha() and c not in ENDINGS for c in s) for s in special)
+    return regex.compile(pattern).findall, letters, simple
 
 
 class Remembered(dict):
@@ -109,16 +120,26 @@ class WordEncoder:
         self.tokenizer = load_tokenizer(config)
         self.model = self.tokenizer.model
         self.special = [t["content"] for t in json.loads(config)["added_tokens"]]
-        self.latin = latin_splitter(config)
+        self.cut, self.letters, self.simple = latin_splitter(config) or (None, {}, False)
         self.words, self.pieces = Remembered(self.word_ids), Remembered(self.piece_ids)
 
     def piece_ids(self, piece: str) -> bytes:
-        return array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
+        known = piece if piece.isascii() else piece.translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(known)]).tobytes()
 
     def word_ids(self, word: bytes) -> bytes:
         text = word.decode()
-        if self.latin and (text.isascii() or max(text + text.lower()) < BEYOND_LATIN) and not any(s in text for s in self.special):
-            return b"".join(map(self.pieces.__getitem__, self.latin(text)))
+        if self.simple and (text.isascii() or max(word) < BEYOND_LATIN_1):
+            # Most words are letters alone or end in a comma or full stop.
+            lower = text.lower()
+            if lower.isalpha():
+                return self.pieces[lower]
+            stem = lower.rstrip(ENDINGS)
+            if stem.isalpha():
+                return self.pieces[stem] + self.pieces[lower[len(stem) :]]
+        # Control characters count as white space here, but not in the tokenizer.
+        if self.cut and text.isprintable() and (text.isascii() or max(text + text.lower()) < BEYOND_LATIN) and not any(s in text for s in self.special):
+            return b"".join(map(self.pieces.__getitem__, self.cut(text.lower())))
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: bytes) -> bytes:

@@ -81,6 +81,19 @@ def test_encoding_round_trip(docs, texts, no_docs):
     assert bpe.encode_documents(no_docs, file).collect() == []
 
 
+def test_simple_words_are_encoded_without_the_pattern():
+    file = tokenizer_file("word_bpe_49k.json")
+    library, encoder = Tokenizer.from_file(file), bpe.WordEncoder(open(file, encoding="utf-8").read())
+    cut, patterned = encoder.cut, []
+    encoder.cut = lambda word: patterned.append(word) or cut(word)
+    # Made-up words; the second half needs the pattern or the whole tokenizer.
+    simple = ["Casa", "AÑO,", "está.", "ªµß", "What?!...", "ÿÀ;"]
+    others = ["it's", "it's,", "a1b", "x²", "...", "İI", "Ǆa", "a<|endoftext|>", "a\x1cb", "a\xa0b,", "_a", "日本,"]
+    for word in simple + others:
+        assert encoder.encode(word.encode()) == np.array(library.encode(word, add_special_tokens=False).ids, "<u4").tobytes(), word
+    assert patterned and not {w.lower() for w in simple} & set(patterned)
+
+
 def test_chunks_depend_on_content_only():
     rng = random.Random(8)
     passage = " ".join(f"word{rng.randrange(9999)}" for _ in range(2000)).encode()
